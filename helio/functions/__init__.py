@@ -2,6 +2,8 @@
 
 from helio.functions.numbers import (
     NUMBER_PATTERN,
+    exact_avg,
+    exact_sum,
     is_number,
     nonzero,
     parse_number,
@@ -26,6 +28,8 @@ from helio.functions.times import (
 __all__ = [
     "NUMBER_PATTERN",
     "date_of",
+    "exact_avg",
+    "exact_sum",
     "hhmm",
     "hhmm_hours",
     "hour_of",

@@ -92,3 +92,29 @@ def round_or_null(x: Column | str, places: int) -> Column:
 def round_half_up(x: Column | str) -> Column:
     """Round to an integer with ties going upward (``floor(x + 0.5)``), as a bigint."""
     return F.floor(_col(x) + F.lit(0.5)).cast("bigint")
+
+
+# Scale of the exact decimal sums behind every mean.
+MEAN_SCALE = 10
+
+
+def exact_avg(x: Column | str) -> Column:
+    """Mean of the non-NULL values, independent of row order and partitioning.
+
+    A double sum depends on the order in which partial sums are merged, so
+    a mean that is exactly a rounding tie (27.15 from 27.1 and 27.2) could
+    round either way from one run to the next.  Here each value is taken at
+    its decimal reading (the shortest text of the double), summed exactly as
+    a decimal, divided once, and only then turned into a double.  Sums stay
+    on Spark's 64-bit decimal fast path for values of weather magnitude.
+    """
+    return F.avg(_col(x).cast(f"decimal(28,{MEAN_SCALE})")).cast("double")
+
+
+def exact_sum(x: Column | str) -> Column:
+    """Sum of the non-NULL values computed exactly in decimal, then a double (NULL when none).
+
+    Like :func:`exact_avg`, the result does not depend on how rows were
+    split into partitions.
+    """
+    return F.sum(_col(x).cast(f"decimal(28,{MEAN_SCALE})")).cast("double")

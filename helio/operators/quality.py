@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helio.functions import parse_seconds
+from helio.functions import exact_avg, exact_sum, parse_seconds
 from helio.operators.cleaning import SOLAR_FUEL, has_hourly_data
 from helio.operators.dimensions import broadcast_if_small
 from helio.schemas import WAREHOUSE_TABLES
@@ -190,8 +190,8 @@ def generation_profile(records: DataFrame) -> DataFrame:
     last = sun.select(F.max("period")).scalar()
     per_respondent = sun.groupBy("respondent", "respondent_name").agg(
         F.count("value").alias("value_count"),
-        F.sum("value").alias("value_sum"),
-        F.avg("value").alias("value_mean"),
+        exact_sum("value").alias("value_sum"),
+        exact_avg("value").alias("value_mean"),
     )
     return per_respondent.select("*", first.alias("first_period"), last.alias("last_period"))
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helio.functions import date_of, month_of
+from helio.functions import date_of, exact_avg, exact_sum, month_of
 from helio.operators.dimensions import broadcast_if_small
 from helio.schemas import ALIGNED_MEASURES, DAILY_COLUMNS, MONTHLY_COLUMNS, WEATHER_MEAN_MEASURES
 
@@ -39,13 +39,13 @@ def weather_hourly(clean_reports: DataFrame) -> DataFrame:
             F.col("wind_direction").alias("text"),
         )
     )
-    measures = [F.avg(m).alias(m) for m in WEATHER_MEAN_MEASURES]
+    measures = [exact_avg(m).alias(m) for m in WEATHER_MEAN_MEASURES]
     agg = (
         clean_reports.filter(F.col("hour").isNotNull())
         .groupBy("station_code", "hour")
         .agg(
             *measures,
-            F.coalesce(F.sum("precipitation"), F.lit(0.0)).alias("precipitation"),
+            F.coalesce(exact_sum("precipitation"), F.lit(0.0)).alias("precipitation"),
             first_direction.alias("_first"),
         )
     )
@@ -75,7 +75,7 @@ def region_weather(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     return (
         hourly.join(dim, "station_code")
         .groupBy("region", F.col("hour").alias("period"))
-        .agg(*[F.avg(m).alias(m) for m in ALIGNED_MEASURES])
+        .agg(*[exact_avg(m).alias(m) for m in ALIGNED_MEASURES])
     )
 
 
@@ -112,10 +112,10 @@ def daily_summary(aligned: DataFrame, sun: DataFrame) -> DataFrame:
         .filter(F.col("date").isNotNull())
         .groupBy("region", "date")
         .agg(
-            F.sum("value_mwh").alias("total_mwh"),
+            exact_sum("value_mwh").alias("total_mwh"),
             F.max("value_mwh").alias("peak_mwh"),
             F.count(F.lit(1)).alias("solar_hours"),
-            *[F.avg(m).alias(f"avg_{m}") for m in ALIGNED_MEASURES],
+            *[exact_avg(m).alias(f"avg_{m}") for m in ALIGNED_MEASURES],
         )
     )
     return solar_days.join(daily_sun(sun), ["region", "date"], "left").select(*DAILY_COLUMNS)
@@ -131,13 +131,13 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
     return (
         daily.groupBy("region", month_of("date").alias("month"))
         .agg(
-            F.sum("total_mwh").alias("total_mwh"),
-            F.avg("total_mwh").alias("avg_daily_mwh"),
+            exact_sum("total_mwh").alias("total_mwh"),
+            exact_avg("total_mwh").alias("avg_daily_mwh"),
             F.max("peak_mwh").alias("peak_mwh"),
-            F.avg("avg_temperature").alias("avg_temperature"),
-            F.avg("avg_humidity").alias("avg_humidity"),
-            F.avg("avg_wind_speed").alias("avg_wind_speed"),
-            F.avg("day_length_seconds").alias("avg_day_length_seconds"),
+            exact_avg("avg_temperature").alias("avg_temperature"),
+            exact_avg("avg_humidity").alias("avg_humidity"),
+            exact_avg("avg_wind_speed").alias("avg_wind_speed"),
+            exact_avg("day_length_seconds").alias("avg_day_length_seconds"),
             F.count(F.lit(1)).alias("days_in_month"),
         )
         .select(*MONTHLY_COLUMNS)
@@ -155,11 +155,11 @@ def monthly_generation(solar: DataFrame) -> DataFrame:
         solar.withColumn("date", date_of("period"))
         .filter(F.col("date").isNotNull())
         .groupBy("region", "date")
-        .agg(F.sum("value_mwh").alias("total_mwh"), F.max("value_mwh").alias("peak_mwh"))
+        .agg(exact_sum("value_mwh").alias("total_mwh"), F.max("value_mwh").alias("peak_mwh"))
     )
     return days.groupBy("region", month_of("date").alias("month")).agg(
-        F.sum("total_mwh").alias("total_mwh"),
-        F.avg("total_mwh").alias("avg_daily_mwh"),
+        exact_sum("total_mwh").alias("total_mwh"),
+        exact_avg("total_mwh").alias("avg_daily_mwh"),
         F.max("peak_mwh").alias("peak_mwh"),
         F.count(F.lit(1)).alias("days_in_month"),
     )

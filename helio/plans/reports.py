@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helio.functions import hhmm, hhmm_hours, py_round, round_half_up, round_or_null, year_month
+from helio.functions import exact_avg, exact_sum, hhmm, hhmm_hours, py_round, round_half_up, round_or_null, year_month
 
 
 def _date(value) -> dt.date | None:
@@ -41,14 +41,14 @@ def filter_days(df: DataFrame, region: str | None = None, start=None, end=None,
 def _overview_aggs() -> list[Column]:
     zero = F.lit(0.0)
     return [
-        py_round(F.coalesce(F.sum("total_mwh"), zero), 1).alias("total_mwh"),
-        py_round(F.coalesce(F.avg("total_mwh"), zero), 1).alias("avg_daily_mwh"),
+        py_round(F.coalesce(exact_sum("total_mwh"), zero), 1).alias("total_mwh"),
+        py_round(F.coalesce(exact_avg("total_mwh"), zero), 1).alias("avg_daily_mwh"),
         py_round(F.coalesce(F.max("peak_mwh"), zero), 1).alias("peak_mwh"),
         F.min("date").alias("date_from"),
         F.max("date").alias("date_to"),
         F.count(F.lit(1)).alias("total_days"),
-        py_round(F.coalesce(F.avg("avg_temperature"), zero), 1).alias("avg_temperature"),
-        py_round(F.coalesce(F.avg("day_length_seconds") / F.lit(3600.0), zero), 1).alias("avg_day_length_hours"),
+        py_round(F.coalesce(exact_avg("avg_temperature"), zero), 1).alias("avg_temperature"),
+        py_round(F.coalesce(exact_avg("day_length_seconds") / F.lit(3600.0), zero), 1).alias("avg_day_length_hours"),
     ]
 
 
@@ -238,7 +238,7 @@ def comparison_summary(monthly: DataFrame, start=None, end=None) -> DataFrame:
     present = rows.join(ranked, "month")
 
     per_region = present.groupBy("region").agg(
-        F.sum("r").alias("total_mwh"),
+        exact_sum("r").alias("total_mwh"),
         F.count(F.lit(1)).alias("n_present"),
         F.max("r").alias("best"),
         F.min_by("month", F.struct(-F.col("r"), F.col("month"))).alias("best_month"),
