@@ -9,16 +9,21 @@ folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helio.operators import cleaning, quality, regression, rollups
-from helio.plans import reports
+from helio.plans import exports, reports, staging, warehouse
 from helio.plans.model import WarehouseModel
+from helio.session import scratch_dir
 from helio.sources.pages import read_generation_pages as _read_pages
 from helio.sources.raw import RawFeeds
 from helio.sources.sun import read_sun_responses as _read_sun
 
+log = logging.getLogger(__name__)
+
 DEFAULT_REGION = "QSV"
 DEFAULT_DAY = "2026-02-10"
 
@@ -291,3 +296,68 @@ def summary_completeness(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_feed_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.approx_feed_coverage(model(spark, raw_dir).solar)
+
+
+# --- staging, exports and loads (these write files) -------------------------------------
+
+
+def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    return out_dir or scratch_dir(spark, label)
+
+
+def stage_generation_feed(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, respondents=None, fuel="SUN", start=None, end=None
+) -> DataFrame:
+    """Write the staged hourly generation CSV and return its rows; the feed profile is logged."""
+    f = feeds(spark, raw_dir)
+    staged = staging.stage_generation_feed(
+        f.generation_pages, f.grid_regions, _out(spark, out_dir, "stage-generation"), respondents, fuel, start, end
+    )
+    _log_summary("generation feed", staged.summary)
+    return staged.rows
+
+
+def stage_weather_feed(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one pruned, sorted weather CSV per region and return the staged rows."""
+    staged = staging.stage_weather_feed(feeds(spark, raw_dir).weather_reports, _out(spark, out_dir, "stage-weather"))
+    _log_summary("weather feed", staged.summary)
+    return staged.rows
+
+
+def stage_sun_feed(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one sun-time CSV per region (warning about missing days) and return the staged rows."""
+    f = feeds(spark, raw_dir)
+    staged = staging.stage_sun_feed(f.sun_replies, f.grid_regions, _out(spark, out_dir, "stage-sun"))
+    return staged.rows
+
+
+def export_daily_records(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily report of all regions as JSON lines; return the written records."""
+    docs = exports.daily_records(model(spark, raw_dir).daily)
+    return exports.export(docs, _out(spark, out_dir, "export-daily"))
+
+
+def export_hourly_documents(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one hourly-explorer document per region-day as JSON lines; return the written documents."""
+    m = model(spark, raw_dir)
+    return exports.export(exports.hourly_documents(m.aligned, m.sun), _out(spark, out_dir, "export-hourly"))
+
+
+def export_correlation_documents(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, metric: str = "temperature", start=None, end=None
+) -> DataFrame:
+    """Write one fit-with-points document per region as JSON lines; return the written documents."""
+    regression.check_metric(metric)
+    m = model(spark, raw_dir, start, end)
+    docs = exports.correlation_documents(m.daily, m.regions, metric, start, end)
+    return exports.export(docs, _out(spark, out_dir, "export-correlation"))
+
+
+def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw tables into a warehouse folder; return the seven tables' row counts."""
+    return warehouse.build_warehouse(spark, feeds(spark, raw_dir), _out(spark, out_dir, "warehouse"))
+
+
+def _log_summary(what: str, summary: DataFrame) -> None:
+    for row in summary.limit(1000).collect():
+        log.info("%s: %s", what, row.asDict())

@@ -77,9 +77,15 @@ def clean_solar(pages: DataFrame, grid_regions: DataFrame) -> DataFrame:
     return clean_solar_records(flat, grid_regions)
 
 
-def clean_solar_records(flat: DataFrame, grid_regions: DataFrame) -> DataFrame:
-    """``clean_solar`` over already flattened raw-text records."""
+def clean_solar_records(flat: DataFrame, grid_regions: DataFrame, keep_page_id: bool = False) -> DataFrame:
+    """``clean_solar`` over already flattened raw-text records.
+
+    With ``keep_page_id`` each row also carries the page it came from, which
+    the stored table keeps so that merging a page again replaces its rows
+    instead of adding them twice.
+    """
     known = region_codes(grid_regions).withColumnRenamed("code", "respondent")
+    lineage = [F.col("page_id")] if keep_page_id else []
     return (
         flat.filter((F.col("fueltype") == SOLAR_FUEL) & is_number("value_text"))
         .join(known, "respondent", "left_semi")
@@ -87,6 +93,7 @@ def clean_solar_records(flat: DataFrame, grid_regions: DataFrame) -> DataFrame:
             F.col("respondent").alias("region"),
             parse_hour("period_text").alias("period"),
             parse_number("value_text").alias("value_mwh"),
+            *lineage,
         )
     )
 

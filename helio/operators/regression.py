@@ -103,16 +103,19 @@ def daylight_correlation(daily: DataFrame, regions: DataFrame, start=None, end=N
     return fits.select("region", "count", "r_squared", "slope", "intercept")
 
 
-def weather_scatter(daily: DataFrame, metric: str = "temperature", start=None, end=None) -> DataFrame:
-    """The points behind a weather fit: date, solar_mwh (1 place) and metric_value (2 places)."""
+def weather_points(daily: DataFrame, metric: str = "temperature", start=None, end=None) -> DataFrame:
+    """The points behind a weather fit, unordered: date, solar_mwh (1 place) and metric_value (2 places)."""
     check_metric(metric)
-    return (
-        fit_points(daily, metric, start, end)
-        .select("region", "date", py_round("y", 1).alias("solar_mwh"), py_round("x", 2).alias("metric_value"))
-        .orderBy("region", "date")
+    return fit_points(daily, metric, start, end).select(
+        "region", "date", py_round("y", 1).alias("solar_mwh"), py_round("x", 2).alias("metric_value")
     )
 
 
+def weather_scatter(daily: DataFrame, metric: str = "temperature", start=None, end=None) -> DataFrame:
+    """The points behind a weather fit, ordered by region and date."""
+    return weather_points(daily, metric, start, end).orderBy("region", "date")
+
+
 def daylight_scatter(daily: DataFrame, start=None, end=None) -> DataFrame:
     """The points behind the day-length fit: date, solar_mwh (1 place), day_length_hours (2 places)."""
     return (
