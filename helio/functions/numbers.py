@@ -94,27 +94,36 @@ def round_half_up(x: Column | str) -> Column:
     return F.floor(_col(x) + F.lit(0.5)).cast("bigint")
 
 
-# Scale of the exact decimal sums behind every mean.
-MEAN_SCALE = 10
+# Every mean and total is summed over values scaled by 10^9 and rounded to
+# 64-bit integers, so it is exact for inputs with up to nine decimals.
+EXACT_SCALE = 1_000_000_000.0
+
+
+def _scaled(x: Column) -> Column:
+    """The value times 10^9 as a long, NULL when NULL or out of the long range."""
+    return F.rint(x * F.lit(EXACT_SCALE)).try_cast("long")
 
 
 def exact_avg(x: Column | str) -> Column:
     """Mean of the non-NULL values, independent of row order and partitioning.
 
-    A double sum depends on the order in which partial sums are merged, so
-    a mean that is exactly a rounding tie (27.15 from 27.1 and 27.2) could
-    round either way from one run to the next.  Here each value is taken at
-    its decimal reading (the shortest text of the double), summed exactly as
-    a decimal, divided once, and only then turned into a double.  Sums stay
-    on Spark's 64-bit decimal fast path for values of weather magnitude.
+    A plain double sum depends on the order in which partial sums merge, so a
+    mean that is exactly a rounding tie (27.15 from 27.1 and 27.2) could round
+    either way from one run to the next.  Here values are scaled to integers
+    (exact for up to nine decimals), summed as 64-bit integers, and divided
+    once by ``count * 10^9``: the result is the double nearest the exact
+    mean, computed in fast fixed-width arithmetic.  If a value or the sum
+    leaves the 64-bit range, the plain double mean is used instead.
     """
-    return F.avg(_col(x).cast(f"decimal(28,{MEAN_SCALE})")).cast("double")
+    v = _col(x)
+    scaled = _scaled(v)
+    exact = F.when(F.count(scaled) == F.count(v), F.try_sum(scaled) / (F.count(v) * F.lit(EXACT_SCALE)))
+    return F.coalesce(exact, F.avg(v))
 
 
 def exact_sum(x: Column | str) -> Column:
-    """Sum of the non-NULL values computed exactly in decimal, then a double (NULL when none).
-
-    Like :func:`exact_avg`, the result does not depend on how rows were
-    split into partitions.
-    """
-    return F.sum(_col(x).cast(f"decimal(28,{MEAN_SCALE})")).cast("double")
+    """Sum of the non-NULL values, exact and order-independent like :func:`exact_avg` (NULL when none)."""
+    v = _col(x)
+    scaled = _scaled(v)
+    exact = F.when(F.count(scaled) == F.count(v), F.try_sum(scaled) / F.lit(EXACT_SCALE))
+    return F.coalesce(exact, F.sum(v))

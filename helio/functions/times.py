@@ -22,12 +22,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def _ntz_from_parts(text: Column, pattern: str, n_parts: int) -> Column:
-    parts = [_part(text, pattern, i) for i in range(1, n_parts + 1)]
+    """Clock reading from ``YYYY-MM-DDTHH[:MM:SS]`` text once ``pattern`` has checked its layout.
+
+    A single regular-expression test guards the text; the fields are then
+    read at fixed positions, and impossible values (month 13) give NULL.
+    """
+    starts = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+    parts = [_digits(text, pos, n) for pos, n in starts[:n_parts]]
     parts += [F.lit(0)] * (6 - n_parts)
     return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*parts))
 
@@ -50,9 +56,10 @@ def parse_utc(text: Column | str) -> Column:
     """
     t = _col(text)
     local = _ntz_from_parts(t, OFFSET_TEXT, 6)
-    sign = F.when(F.regexp_extract(t, OFFSET_TEXT, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hh = F.coalesce(F.when(F.regexp_extract(t, OFFSET_TEXT, 9) != "", _part(t, OFFSET_TEXT, 9)), F.lit(0))
-    mm = F.coalesce(F.when(F.regexp_extract(t, OFFSET_TEXT, 10) != "", _part(t, OFFSET_TEXT, 10)), F.lit(0))
+    offset = F.substring(t, 20, 6)  # "+HH:MM", "+HHMM", "Z" or ""
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hh = F.coalesce(_digits(offset, 2, 2), F.lit(0))
+    mm = F.coalesce(_digits(F.regexp_replace(F.substring(offset, 4, 3), ":", ""), 1, 2), F.lit(0))
     offset_minutes = sign * (hh * 60 + mm)
     return F.timestamp_add("MINUTE", -offset_minutes, local)
 

@@ -33,13 +33,13 @@ def _round(x: str, n: int) -> str:
 
 
 def _avg(x: str) -> str:
-    """Exact decimal mean, then a double."""
-    return f"CAST(avg(CAST({x} AS DECIMAL(28,10))) AS DOUBLE)"
+    """Mean from a sum of values scaled by 10^9 as integers, divided once."""
+    return f"(CAST(sum(CAST(round({x} * 1000000000.0) AS BIGINT)) AS DOUBLE) / (count({x}) * 1000000000.0))"
 
 
 def _sum(x: str) -> str:
-    """Exact decimal sum, then a double."""
-    return f"CAST(sum(CAST({x} AS DECIMAL(28,10))) AS DOUBLE)"
+    """Sum of values scaled by 10^9 as integers, divided once."""
+    return f"(CAST(sum(CAST(round({x} * 1000000000.0) AS BIGINT)) AS DOUBLE) / 1000000000.0)"
 
 
 def _round_nz(x: str, n: int) -> str:

@@ -40,14 +40,19 @@ def weather_hourly(clean_reports: DataFrame) -> DataFrame:
         )
     )
     measures = [exact_avg(m).alias(m) for m in WEATHER_MEAN_MEASURES]
+    # Reports whose time did not parse form a NULL hour; that group is dropped
+    # by a test on an aggregate, which stays after the aggregate.  A filter on
+    # the key itself would be pushed into the scan stage and make it parse
+    # every report time twice.
     agg = (
-        clean_reports.filter(F.col("hour").isNotNull())
-        .groupBy("station_code", "hour")
+        clean_reports.groupBy("station_code", "hour")
         .agg(
             *measures,
             F.coalesce(exact_sum("precipitation"), F.lit(0.0)).alias("precipitation"),
             first_direction.alias("_first"),
+            F.count("hour").alias("_timed"),
         )
+        .filter(F.col("_timed") > 0)
     )
     return agg.select(
         "station_code",
@@ -108,15 +113,15 @@ def daily_summary(aligned: DataFrame, sun: DataFrame) -> DataFrame:
     absent.
     """
     solar_days = (
-        aligned.withColumn("date", date_of("period"))
-        .filter(F.col("date").isNotNull())
-        .groupBy("region", "date")
+        aligned.groupBy("region", date_of("period").alias("date"))
         .agg(
             exact_sum("value_mwh").alias("total_mwh"),
             F.max("value_mwh").alias("peak_mwh"),
             F.count(F.lit(1)).alias("solar_hours"),
             *[exact_avg(m).alias(f"avg_{m}") for m in ALIGNED_MEASURES],
+            F.count("period").alias("_timed"),
         )
+        .filter(F.col("_timed") > 0)
     )
     return solar_days.join(daily_sun(sun), ["region", "date"], "left").select(*DAILY_COLUMNS)
 
@@ -152,10 +157,13 @@ def monthly_generation(solar: DataFrame) -> DataFrame:
     The hourly peak is carried through the daily step as the daily maximum.
     """
     days = (
-        solar.withColumn("date", date_of("period"))
-        .filter(F.col("date").isNotNull())
-        .groupBy("region", "date")
-        .agg(exact_sum("value_mwh").alias("total_mwh"), F.max("value_mwh").alias("peak_mwh"))
+        solar.groupBy("region", date_of("period").alias("date"))
+        .agg(
+            exact_sum("value_mwh").alias("total_mwh"),
+            F.max("value_mwh").alias("peak_mwh"),
+            F.count("period").alias("_timed"),
+        )
+        .filter(F.col("_timed") > 0)
     )
     return days.groupBy("region", month_of("date").alias("month")).agg(
         exact_sum("total_mwh").alias("total_mwh"),
