@@ -294,6 +294,15 @@ def summary_completeness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.summary_completeness(model(spark, raw_dir).daily)
 
 
+def hourly_generation_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.hourly_generation_profile(model(spark, raw_dir).solar)
+
+
+def station_hour_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return quality.station_hour_coverage(m.weather_hourly, m.stations)
+
+
 def approx_feed_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.approx_feed_coverage(model(spark, raw_dir).solar)
 

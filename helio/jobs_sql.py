@@ -510,3 +510,18 @@ SUMMARY_COMPLETENESS_SQL = _q(
            count(*) FILTER (WHERE total_mwh = 0) AS days_zero_generation
     FROM daily_summary GROUP BY ALL"""
 )
+
+HOURLY_GENERATION_PROFILE_SQL = _q(
+    f"""SELECT region, CAST(date_trunc('month', period) AS DATE) AS month, CAST(hour(period) AS INTEGER) AS hour,
+           count(*) AS records, {_round(_avg('value_mwh'), 1)} AS mean_mwh, max(value_mwh) AS peak_mwh
+    FROM solar WHERE period IS NOT NULL GROUP BY ALL ORDER BY region, month, hour"""
+)
+
+STATION_HOUR_COVERAGE_SQL = _q(
+    f"""SELECT region, station_code, month, hours_reported, hours_in_month,
+           {_round("hours_reported / CAST(hours_in_month AS DOUBLE)", 4)} AS coverage
+    FROM (SELECT s.region, w.station_code, CAST(date_trunc('month', w.hour) AS DATE) AS month,
+                 count(*) AS hours_reported,
+                 CAST(day(last_day(CAST(date_trunc('month', w.hour) AS DATE))) * 24 AS BIGINT) AS hours_in_month
+          FROM weather_hourly w JOIN stations s USING (station_code) GROUP BY ALL)"""
+)

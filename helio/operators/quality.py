@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helio.functions import exact_avg, exact_sum, parse_seconds
+from helio.functions import exact_avg, exact_sum, parse_seconds, py_round
 from helio.operators.cleaning import SOLAR_FUEL, has_hourly_data
 from helio.operators.dimensions import broadcast_if_small
 from helio.schemas import WAREHOUSE_TABLES
@@ -269,3 +269,27 @@ def approx_feed_coverage(solar: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("period", COVERAGE_RSD).cast("double").alias("hours"),
     )
+
+
+def station_hour_coverage(hourly: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per known station and month with weather: hours reported, hours in the month, and their ratio.
+
+    ``hourly`` is the station-hour weather table, ``stations`` the station
+    dimension.  The ratio (4 places) shows which stations leave gaps that
+    turn into NULL weather in the daily summary.
+    """
+    dim = broadcast_if_small(stations.select("station_code", "region"))
+    per_month = (
+        hourly.join(dim, "station_code")
+        .groupBy("region", "station_code", F.trunc(F.col("hour").cast("date"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("hours_reported"))
+    )
+    hours_in_month = (F.dayofmonth(F.last_day("month")) * 24).cast("bigint")
+    return per_month.select(
+        "region",
+        "station_code",
+        "month",
+        "hours_reported",
+        hours_in_month.alias("hours_in_month"),
+        py_round(F.col("hours_reported") / hours_in_month, 4).alias("coverage"),
+    )

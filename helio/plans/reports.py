@@ -307,3 +307,27 @@ def daily_records(daily: DataFrame) -> DataFrame:
     """The daily report for all regions with the date rendered as YYYY-MM-DD text."""
     return solar_daily(daily).withColumn("date", F.col("date").cast("string"))
 
+
+
+def hourly_generation_profile(solar: DataFrame) -> DataFrame:
+    """The typical day: per region, month and hour of day, the record count, mean and peak generation.
+
+    Means are exact and rounded to 1 place; every solar row counts, repeats
+    included.  One partial-then-final aggregate over the solar fact.
+    """
+    return (
+        solar.groupBy(
+            "region",
+            F.trunc(F.col("period").cast("date"), "month").alias("month"),
+            F.hour("period").alias("hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            py_round(exact_avg("value_mwh"), 1).alias("mean_mwh"),
+            F.max("value_mwh").alias("peak_mwh"),
+            F.count("period").alias("_timed"),
+        )
+        .filter(F.col("_timed") > 0)
+        .drop("_timed")
+        .orderBy("region", "month", "hour")
+    )
