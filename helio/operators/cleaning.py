@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from helio.functions import hour_of, is_number, parse_date, parse_hour, parse_number, parse_seconds, parse_utc
 from helio.operators.dimensions import broadcast_if_small, region_codes
 from helio.schemas import HOURLY_FIELDS, REPORT_IDENTITY, WEATHER_NUMERIC_FIELDS
-from helio.sources.pages import flatten_generation_pages
+from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.sun import ok_replies
 
 SOLAR_FUEL = "SUN"
@@ -73,7 +73,7 @@ def clean_solar(pages: DataFrame, grid_regions: DataFrame) -> DataFrame:
     region code and whose value is a number.  Zeros, negatives, exact repeats
     and revised re-deliveries all stay.
     """
-    flat = flatten_generation_pages(pages)
+    flat = flatten_generation_pages(pages, SOLAR_FIELDS)
     return clean_solar_records(flat, grid_regions)
 
 
@@ -106,7 +106,7 @@ def rejected_generation_rows(pages: DataFrame, grid_regions: DataFrame) -> DataF
     record is counted exactly once.
     """
     known = region_codes(grid_regions).select(F.col("code").alias("respondent"), F.lit(True).alias("known"))
-    solar = flatten_generation_pages(pages).filter(F.col("fueltype") == SOLAR_FUEL)
+    solar = flatten_generation_pages(pages, SOLAR_FIELDS).filter(F.col("fueltype") == SOLAR_FUEL)
     tagged = solar.join(known, "respondent", "left")
     reason = (
         F.when(F.col("known").isNull(), F.lit("unknown_respondent"))

@@ -14,7 +14,7 @@ changes which days exist, never their values.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from helio.functions import date_of
 from helio.operators import cleaning, rollups
 from helio.operators.dimensions import load_regions, load_weather_stations
-from helio.sources.pages import flatten_generation_pages
+from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.raw import RawFeeds
 
 
@@ -40,7 +40,6 @@ class WarehouseModel:
     feeds: RawFeeds
     first_date: dt.date | None = None
     last_date: dt.date | None = None
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_raw(cls, feeds: RawFeeds, first_date=None, last_date=None) -> WarehouseModel:
@@ -59,7 +58,7 @@ class WarehouseModel:
     @cached_property
     def generation_records(self) -> DataFrame:
         """Flattened raw-text generation records inside the date window."""
-        flat = flatten_generation_pages(self.feeds.generation_pages)
+        flat = flatten_generation_pages(self.feeds.generation_pages, SOLAR_FIELDS)
         if self.first_date is not None:
             flat = flat.filter(F.col("period_text") >= F.lit(self.first_date.isoformat()))
         if self.last_date is not None:

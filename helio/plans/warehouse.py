@@ -31,7 +31,7 @@ from helio.plans.model import WarehouseModel
 from helio.schemas import DAILY_COLUMNS, MONTHLY_COLUMNS, WAREHOUSE_TABLES
 from helio.session import checkpoint_root
 from helio.sources.files import path_exists, write_table
-from helio.sources.pages import flatten_generation_pages
+from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.raw import RawFeeds
 
 PART = "part_month"
@@ -181,7 +181,7 @@ def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -
     regions = wh.table("regions")
 
     new_solar = _with_part(
-        cleaning.clean_solar_records(flatten_generation_pages(new_pages), regions, keep_page_id=True), "period"
+        cleaning.clean_solar_records(flatten_generation_pages(new_pages, SOLAR_FIELDS), regions, keep_page_id=True), "period"
     ).checkpoint()
     months = broadcast_if_small(new_solar.select(PART).distinct())
     stored_solar = read_table(spark, wh_dir, "solar_generation", with_part=True)

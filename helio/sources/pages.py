@@ -13,24 +13,34 @@ from pyspark.sql import functions as F
 from helio.functions import parse_hour, parse_number
 
 
-def flatten_generation_pages(pages: DataFrame) -> DataFrame:
-    """One row per record of every page, repeats included, all record fields as raw text.
+# Record fields of a page and the column each becomes when flattened.
+RECORD_FIELDS = {
+    "period": "period_text",
+    "respondent": "respondent",
+    "respondent-name": "respondent_name",
+    "fueltype": "fueltype",
+    "type-name": "type_name",
+    "value": "value_text",
+    "value-units": "value_units",
+}
 
-    Columns: page_id, received_at, period_text, respondent, respondent_name,
-    fueltype, type_name, value_text, value_units.  A page with an empty or
-    NULL data array gives no rows.
+# The record fields the solar fact is built from.
+SOLAR_FIELDS = ("period", "respondent", "fueltype", "value")
+
+
+def flatten_generation_pages(pages: DataFrame, fields=tuple(RECORD_FIELDS)) -> DataFrame:
+    """One row per record of every page, repeats included, record fields as raw text.
+
+    Columns: page_id, received_at, then the requested record fields under
+    their flat names (period_text, respondent, respondent_name, fueltype,
+    type_name, value_text, value_units).  The records are rebuilt from the
+    per-field arrays (``data.period``, ``data.value`` ...), so the Parquet
+    scan reads only the requested fields of the nested records.  A page with
+    an empty or NULL data array gives no rows.
     """
-    return pages.select("page_id", "received_at", F.inline("data")).select(
-        "page_id",
-        "received_at",
-        F.col("period").alias("period_text"),
-        "respondent",
-        F.col("`respondent-name`").alias("respondent_name"),
-        "fueltype",
-        F.col("`type-name`").alias("type_name"),
-        F.col("value").alias("value_text"),
-        F.col("`value-units`").alias("value_units"),
-    )
+    zipped = F.arrays_zip(*[F.col(f"data.`{f}`") for f in fields])
+    flat = pages.select("page_id", "received_at", F.inline(zipped))
+    return flat.toDF("page_id", "received_at", *[RECORD_FIELDS[f] for f in fields])
 
 
 def type_generation_records(flat: DataFrame) -> DataFrame:
