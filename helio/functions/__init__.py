@@ -3,13 +3,17 @@
 from helio.functions.numbers import (
     NUMBER_PATTERN,
     exact_avg,
+    exact_state,
     exact_sum,
+    merge_exact_state,
     is_number,
     nonzero,
     parse_number,
     py_round,
     round_half_up,
     round_or_null,
+    state_mean,
+    state_sum,
 )
 from helio.functions.times import (
     date_of,
@@ -29,7 +33,9 @@ __all__ = [
     "NUMBER_PATTERN",
     "date_of",
     "exact_avg",
+    "exact_state",
     "exact_sum",
+    "merge_exact_state",
     "hhmm",
     "hhmm_hours",
     "hour_of",
@@ -45,5 +51,7 @@ __all__ = [
     "py_round",
     "round_half_up",
     "round_or_null",
+    "state_mean",
+    "state_sum",
     "year_month",
 ]

@@ -127,3 +127,46 @@ def exact_sum(x: Column | str) -> Column:
     scaled = _scaled(v)
     exact = F.when(F.count(scaled) == F.count(v), F.try_sum(scaled) / F.lit(EXACT_SCALE))
     return F.coalesce(exact, F.sum(v))
+
+
+# --- mergeable state of an exact mean or sum -------------------------------------
+#
+# A running table can keep, per key, the state below and fold new rows into
+# it without rereading old rows: ``n`` non-NULL values, ``s`` their exact
+# scaled sum (NULL once any value or partial sum left the 64-bit range) and
+# ``d`` their plain double sum for that fallback.
+
+
+def exact_state(x: Column | str, prefix: str) -> list[Column]:
+    """Aggregates giving the mergeable state of the non-NULL values of ``x``."""
+    v = _col(x)
+    scaled = _scaled(v)
+    fits = F.count(scaled) == F.count(v)
+    s = F.when(fits, F.coalesce(F.try_sum(scaled), F.when(F.count(scaled) == 0, F.lit(0).cast("long"))))
+    return [
+        F.count(v).alias(f"{prefix}_n"),
+        s.alias(f"{prefix}_s"),
+        F.coalesce(F.sum(v), F.lit(0.0)).alias(f"{prefix}_d"),
+    ]
+
+
+def merge_exact_state(prefix: str) -> list[Column]:
+    """Aggregates folding several states of the same key into one."""
+    s = F.col(f"{prefix}_s")
+    return [
+        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
+        F.when(F.count(s) == F.count(F.lit(1)), F.try_sum(s)).alias(f"{prefix}_s"),
+        F.sum(f"{prefix}_d").alias(f"{prefix}_d"),
+    ]
+
+
+def state_mean(prefix: str) -> Column:
+    """The mean a state stands for: exact while its sum fits, else the double mean; NULL when empty."""
+    n, s, d = F.col(f"{prefix}_n"), F.col(f"{prefix}_s"), F.col(f"{prefix}_d")
+    return F.when(n > 0, F.coalesce(s / (n * F.lit(EXACT_SCALE)), d / n))
+
+
+def state_sum(prefix: str) -> Column:
+    """The sum a state stands for; NULL when it holds no value."""
+    n, s, d = F.col(f"{prefix}_n"), F.col(f"{prefix}_s"), F.col(f"{prefix}_d")
+    return F.when(n > 0, F.coalesce(s / F.lit(EXACT_SCALE), d))

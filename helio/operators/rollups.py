@@ -18,7 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helio.functions import date_of, exact_avg, exact_sum, month_of
+from helio.functions import (
+    date_of,
+    exact_avg,
+    exact_state,
+    exact_sum,
+    merge_exact_state,
+    month_of,
+    state_mean,
+    state_sum,
+)
 from helio.operators.dimensions import broadcast_if_small
 from helio.schemas import ALIGNED_MEASURES, DAILY_COLUMNS, MONTHLY_COLUMNS, WEATHER_MEAN_MEASURES
 
@@ -171,3 +180,49 @@ def monthly_generation(solar: DataFrame) -> DataFrame:
         F.max("peak_mwh").alias("peak_mwh"),
         F.count(F.lit(1)).alias("days_in_month"),
     )
+
+
+# --- mergeable station-hour state -------------------------------------------------------
+#
+# The station-hour rollup can also be kept as a state that new reports fold
+# into without rereading old ones: exact-sum states of each measure plus the
+# earliest report's direction.  ``finish_weather_state`` turns a state into
+# the same row ``weather_hourly`` gives.
+
+_STATE_MEASURES = (*WEATHER_MEAN_MEASURES, "precipitation")
+
+
+def weather_state(clean_reports: DataFrame) -> DataFrame:
+    """Per station and hour, the mergeable state of cleaned reports."""
+    aggs = [c for m in _STATE_MEASURES for c in exact_state(m, m)]
+    first = F.min(
+        F.struct(
+            F.col("observed_at").alias("t"),
+            F.col("wind_direction").isNull().alias("missing"),
+            F.col("wind_direction").alias("text"),
+        )
+    )
+    return (
+        clean_reports.groupBy("station_code", "hour")
+        .agg(*aggs, first.alias("first_report"), F.count("hour").alias("_timed"))
+        .filter(F.col("_timed") > 0)
+        .drop("_timed")
+    )
+
+
+def merge_weather_state(states: DataFrame, keys=("station_code", "hour")) -> DataFrame:
+    """Fold several states of the same station-hour into one."""
+    aggs = [c for m in _STATE_MEASURES for c in merge_exact_state(m)]
+    return states.groupBy(*keys).agg(*aggs, F.min("first_report").alias("first_report"))
+
+
+def finish_weather_state(state: DataFrame) -> DataFrame:
+    """Station-hour weather rows from their states (the columns of ``weather_hourly``)."""
+    return state.select(
+        "station_code",
+        "hour",
+        *[state_mean(m).alias(m) for m in WEATHER_MEAN_MEASURES[:5]],
+        F.coalesce(state_sum("precipitation"), F.lit(0.0)).alias("precipitation"),
+        *[state_mean(m).alias(m) for m in WEATHER_MEAN_MEASURES[5:]],
+        F.col("first_report.text").alias("wind_direction"),
+    )

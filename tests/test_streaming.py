@@ -85,3 +85,26 @@ def test_daily_summary_stream_on_edge_rows(spark, tmp_path):
     model = WarehouseModel.from_raw(feeds)
     assert _bag(maintain.read_summary(spark, store, "daily_summary")) == _bag(model.daily)
     assert _bag(maintain.read_summary(spark, store, "monthly_summary")) == _bag(model.monthly)
+
+
+def test_weather_state_merges_to_the_one_shot_rollup(spark, sf001):
+    from helio.operators import cleaning, rollups
+
+    clean = cleaning.clean_weather(RawFeeds.load(spark, sf001).weather_reports)
+    early, late = clean.filter(F.col("observed_at") < "2026-02-10"), clean.filter(F.col("observed_at") >= "2026-02-10")
+    # Split each hour across the two halves too: odd minutes go with the early half.
+    odd = F.minute("observed_at") % 2 == 1
+    parts = [early.unionByName(late.filter(odd)), late.filter(~odd)]
+    merged = rollups.merge_weather_state(rollups.weather_state(parts[0]).unionByName(rollups.weather_state(parts[1])))
+    assert _bag(rollups.finish_weather_state(merged)) == _bag(rollups.weather_hourly(clean))
+
+
+def test_replayed_report_batch_is_not_counted_twice(spark, sf001, tmp_path):
+    reports = RawFeeds.load(spark, sf001).weather_reports
+    store = str(tmp_path / "store")
+    maintain.apply_reports(spark, store, reports.filter(F.col("DATE") < "2026-02-01"), 0)
+    maintain.apply_reports(spark, store, reports.filter(F.col("DATE") >= "2026-02-01"), 1)
+    before = _bag(maintain.read_summary(spark, store, "weather_hourly"))
+    maintain.apply_reports(spark, store, reports.filter(F.col("DATE") >= "2026-02-01"), 1)
+    assert _bag(maintain.read_summary(spark, store, "weather_hourly")) == before
+    assert before == _bag(WarehouseModel.from_raw(RawFeeds.load(spark, sf001)).weather_hourly)
