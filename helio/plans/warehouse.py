@@ -29,7 +29,7 @@ from helio.operators import cleaning, quality, rollups
 from helio.operators.dimensions import broadcast_if_small
 from helio.plans.model import WarehouseModel
 from helio.schemas import DAILY_COLUMNS, MONTHLY_COLUMNS, WAREHOUSE_TABLES
-from helio.session import checkpoint_root
+from helio.session import checkpoint_root, cut_lineage
 from helio.sources.files import path_exists, write_table
 from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.raw import RawFeeds
@@ -123,9 +123,9 @@ def build_warehouse(spark: SparkSession, feeds: RawFeeds, wh_dir: str) -> DataFr
     checkpoint_root(spark)
     model = WarehouseModel.from_raw(feeds)
     solar = cleaning.clean_solar_records(model.generation_records, feeds.grid_regions, keep_page_id=True)
-    solar = solar.checkpoint()
-    hourly = model.weather_hourly.checkpoint()
-    sun = model.sun.checkpoint()
+    solar = cut_lineage(solar)
+    hourly = cut_lineage(model.weather_hourly)
+    sun = cut_lineage(model.sun)
     problems = (
         quality.check_constraints(model.regions, feeds.weather_stations, solar, hourly, sun)
         .filter(F.col("violations") > 0)
@@ -176,24 +176,26 @@ def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -
     checkpoint_root(spark)
     wh = StoredWarehouse(spark, wh_dir)
     applied = spark.read.parquet(table_path(wh_dir, APPLIED_PAGES))
-    new_pages = pages.join(broadcast_if_small(applied), "page_id", "left_anti").checkpoint()
+    new_pages = cut_lineage(pages.join(broadcast_if_small(applied), "page_id", "left_anti"))
     new_ids = new_pages.select("page_id").distinct()
     regions = wh.table("regions")
 
-    new_solar = _with_part(
-        cleaning.clean_solar_records(flatten_generation_pages(new_pages, SOLAR_FIELDS), regions, keep_page_id=True), "period"
-    ).checkpoint()
+    new_solar = cut_lineage(
+        _with_part(
+            cleaning.clean_solar_records(flatten_generation_pages(new_pages, SOLAR_FIELDS), regions, keep_page_id=True),
+            "period",
+        )
+    )
     months = broadcast_if_small(new_solar.select(PART).distinct())
     stored_solar = read_table(spark, wh_dir, "solar_generation", with_part=True)
-    merged_solar = (
+    merged_solar = cut_lineage(
         stored_solar.join(months, PART, "left_semi")
         .join(broadcast_if_small(new_ids), "page_id", "left_anti")
         .unionByName(new_solar)
-        .checkpoint()
     )
     _write_fact(merged_solar, wh_dir, "solar_generation", dynamic=True)
 
-    touched_days = new_solar.select("region", date_of("period").alias("date")).distinct().checkpoint()
+    touched_days = cut_lineage(new_solar.select("region", date_of("period").alias("date")).distinct())
     day_keys = broadcast_if_small(touched_days)
     dates = broadcast_if_small(touched_days.select("date").distinct())
     solar_days = merged_solar.withColumn("date", date_of("period")).join(day_keys, ["region", "date"], "left_semi")
@@ -208,12 +210,11 @@ def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -
     fresh_days = daily_from_base(solar_days, hourly, wh.table("weather_stations"), sun)
 
     stored_daily = read_table(spark, wh_dir, "daily_summary", with_part=True)
-    merged_daily = (
+    merged_daily = cut_lineage(
         stored_daily.join(months, PART, "left_semi")
         .join(day_keys, ["region", "date"], "left_anti")
         .drop(PART)
         .unionByName(fresh_days.select(*DAILY_COLUMNS))
-        .checkpoint()
     )
     _write_fact(merged_daily, wh_dir, "daily_summary", dynamic=True)
 
@@ -221,11 +222,10 @@ def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -
     fresh_months = rollups.monthly_summary(
         merged_daily.withColumn("month", month_of("date")).join(month_keys, ["region", "month"], "left_semi").drop("month")
     )
-    merged_monthly = (
+    merged_monthly = cut_lineage(
         wh.table("monthly_summary")
         .join(month_keys, ["region", "month"], "left_anti")
         .unionByName(fresh_months.select(*MONTHLY_COLUMNS))
-        .checkpoint()
     )
     write_table(merged_monthly, table_path(wh_dir, "monthly_summary"))
     new_ids.write.mode("append").parquet(table_path(wh_dir, APPLIED_PAGES))
@@ -247,7 +247,7 @@ def merge_latest_values(spark: SparkSession, table: str, records: DataFrame) ->
     """
     checkpoint_root(spark)
     fresh = quality.latest_generation_values(records)
-    fresh = _with_part(fresh, "period").checkpoint()
+    fresh = cut_lineage(_with_part(fresh, "period"))
     if path_exists(spark, table):
         months = broadcast_if_small(fresh.select(PART).distinct())
         stored = spark.read.parquet(table).join(months, PART, "left_semi")
@@ -264,8 +264,8 @@ def merge_latest_values(spark: SparkSession, table: str, records: DataFrame) ->
             F.col("_l.page_id").alias("page_id"),
             PART,
         )
-        .checkpoint()
     )
+    combined = cut_lineage(combined)
     (
         combined.repartition(PART, "respondent")
         .write.mode("overwrite")
