@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of the jobs in ``helio.jobs``.
+"""DuckDB SQL stating, independently, the results of the jobs in ``helio.jobs``.
 
 Each ``<JOB>_SQL`` constant computes, from the five raw tables registered as
 views under their own names, what the job of the same name returns with its

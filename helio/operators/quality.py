@@ -1,7 +1,7 @@
 """Feed profiles, data-quality checks, gap listings and row counts.
 
 All checks are aggregates: per-table ``count_if`` rules combined map-side,
-key-uniqueness via a grouped count, reference rules via anti joins.  No rows
+key uniqueness via a grouped count, foreign-key rules via anti joins.  No rows
 are collected.
 """
 
@@ -49,7 +49,7 @@ def check_constraints(
     hourly: DataFrame,
     sun: DataFrame,
 ) -> DataFrame:
-    """Violations of the warehouse tables' not-null, unique, length and reference rules.
+    """Violations of the warehouse tables' not-null, unique, length and foreign-key rules.
 
     One row per (table, rule), zeros included.  ``regions`` has code and
     name; ``raw_stations`` is the station list as given.

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL (sf0.01 sample)."""
+"""Every job that has DuckDB SQL stating its result returns the same rows as that SQL (sf0.01 sample)."""
 
 from __future__ import annotations
 
