@@ -525,3 +525,15 @@ STATION_HOUR_COVERAGE_SQL = _q(
                  CAST(day(last_day(CAST(date_trunc('month', w.hour) AS DATE))) * 24 AS BIGINT) AS hours_in_month
           FROM weather_hourly w JOIN stations s USING (station_code) GROUP BY ALL)"""
 )
+
+STAGE_GENERATION_FEED_SQL = _q(
+    "SELECT period, respondent, respondent_name, fueltype, type_name, value, value_units FROM typed_records "
+    "WHERE fueltype = 'SUN' AND respondent IN (SELECT code FROM grid_regions)"
+)
+
+EXPORT_DAILY_RECORDS_SQL = _q(
+    f"""SELECT region, CAST(date AS VARCHAR) AS date, {_round('total_mwh', 1)} AS total_mwh,
+           {_round('peak_mwh', 1)} AS peak_mwh, {_round_nz('avg_temperature', 1)} AS avg_temperature,
+           {_round_nz('avg_humidity', 1)} AS avg_humidity, {_round_nz('day_length_seconds / 3600.0', 2)} AS day_length_hours
+    FROM daily_summary"""
+)
