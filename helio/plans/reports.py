@@ -303,12 +303,6 @@ def daylight(sun: DataFrame, daily: DataFrame, region: str | None = None, start=
     ).orderBy("region", "date")
 
 
-def daily_records(daily: DataFrame) -> DataFrame:
-    """The daily report for all regions with the date rendered as YYYY-MM-DD text."""
-    return solar_daily(daily).withColumn("date", F.col("date").cast("string"))
-
-
-
 def hourly_generation_profile(solar: DataFrame) -> DataFrame:
     """The typical day: per region, month and hour of day, the record count, mean and peak generation.
 
