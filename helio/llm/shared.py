@@ -98,3 +98,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             return members
+
+
+def text_slices(texts: Iterable[str | None], chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+    """Group consecutive texts into lists of about ``chars`` characters, each with its first row."""
+    held: list[str] = []
+    size, first = 0, 0
+    for row, text in enumerate(texts):
+        held.append(text or "")
+        size += len(held[-1])
+        if size >= chars:
+            yield first, held
+            held, size, first = [], 0, row + 1
+    if held:
+        yield first, held
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """A fixed bucket from 0 for every key, by the CRC-32 of its text; null keys have none."""
+    return F.crc32(key.cast("string").cast("binary")) % buckets
