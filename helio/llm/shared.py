@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character as it was."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for null, empty or blank text."""
     trimmed = F.btrim(text, F.lit(WORD_BREAKS))
@@ -63,6 +59,17 @@ def whole_groups(frames: Iterable[pd.DataFrame], keys: list[str], rows: int) ->
         yield pd.concat(waiting, ignore_index=True)
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Union the rows ``a`` and ``b`` pairwise; ``root`` keeps the lowest row of each set."""
+    while len(a):
+        ra, rb = root[a], root[b]
+        apart = ra != rb
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
+        while not np.array_equal(up := root[root], root):
+            root[:] = up
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the connected components of the graph whose edges are the long columns ``a`` and ``b``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from helio.llm.shared import connected_components, stored, whole_groups
+from helio.llm.shared import connected_components, stored, unite, whole_groups
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -66,17 +66,6 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col).alias("id"), F.pandas_udf(of_texts, LongType())(F.col(text_col)).alias("bits"))
 
 
-def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Union the rows ``a`` and ``b`` pairwise; ``root`` keeps the lowest row of each set."""
-    while len(a):
-        ra, rb = root[a], root[b]
-        apart = ra != rb
-        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
-        while not np.array_equal(up := root[root], root):
-            root[:] = up
-
-
 def _compare(keys: np.ndarray, root: np.ndarray, nodes: np.ndarray, same: np.ndarray, max_bits: int) -> None:
     """Compare all fingerprints under the node pairs ``nodes`` (rows: a_from, a_to, b_from, b_to)."""
     a_from, a_to, b_from, b_to = nodes
@@ -90,7 +79,7 @@ def _compare(keys: np.ndarray, root: np.ndarray, nodes: np.ndarray, same: np.nda
         at = np.arange(len(part)) - np.repeat(ends[start:stop] - sizes[start:stop] - (ends[start - 1] if start else 0), sizes[start:stop])
         a, b = a_from[part] + at // wide[part], b_from[part] + at % wide[part]
         near = (np.bitwise_count(keys[a] ^ keys[b]) <= max_bits) & (~same[part] | (a < b))
-        _merge(root, a[near], b[near])
+        unite(root, a[near], b[near])
         start = stop
 
 
