@@ -23,7 +23,7 @@ SYMBOL_BITS = 16
 DISCOUNT = 0.75
 # N-grams rarer than this share of a language's text are left out, so a model holds at most 1 / MIN_SHARE of them.
 MIN_SHARE = 1e-6
-# A text is rejected when its bits per character exceed the language's mean by so many standard deviations
+# A text is rejected when its bits per character exceed the language's median by so many standard deviations
 # and guessing each symbol at random would do as well.
 DEVIATIONS = 8.0
 # Short texts vary more: twice the variance at this many characters.
@@ -192,11 +192,13 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.DataFrame({"language": named, "score": np.where(letters, belief, 0.0), "bits": np.where(letters, low, np.nan), "chars": chars})
 
     guess = F.pandas_udf(predict, "language string, score double, bits double, chars long")(F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("id"), chosen.alias("learned"), guess.alias("guess")).select("id", "learned", "guess.*")
+    rows = docs.select(F.col(id_col).alias("id"), (chosen & F.col(lang_col).isNotNull()).alias("learned"), guess.alias("guess")).select("id", "learned", "guess.*")
     rows = stored(rows.withColumn("bits", F.nanvl("bits", F.lit(None).cast("double"))), "languages")
-    usual = rows.where("learned and bits is not null").groupBy(F.col("language").alias("usual_language")).agg(F.avg("bits").alias("mean"), F.stddev_pop("bits").alias("spread"))
+    # Quantiles, unlike a mean, don't follow the few odd texts that should be rejected.
+    middle, high = (F.percentile_approx("bits", share) for share in (0.5, 0.84))
+    usual = rows.where("learned and bits is not null").groupBy(F.col("language").alias("usual_language")).agg(middle.alias("usual"), (high - middle).alias("spread"))
     guessing = F.lit(float(np.log2(max(learned[-1], 2))))
-    allowed = F.greatest(F.col("mean") + DEVIATIONS * F.col("spread") * F.sqrt(1 + SHORT_CHARS / F.col("chars")), guessing)
+    allowed = F.greatest(F.col("usual") + DEVIATIONS * F.col("spread") * F.sqrt(1 + SHORT_CHARS / F.col("chars")), guessing)
     return rows.join(F.broadcast(usual), rows["language"] == usual["usual_language"], "left").select(
         F.col("id").alias(id_col), "language", "score", F.col("bits").alias("bits_per_char"), F.coalesce(F.col("bits") <= allowed, F.lit(False)).alias("accepted")
     )

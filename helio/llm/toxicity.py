@@ -95,7 +95,8 @@ def learn_words(sample: DataFrame) -> dict[str, float]:
                 seen[mark].update({u for w in set(WORDS.findall(text.lower())) for u in units(w)})
             for mark, counts in seen.items():
                 # Clean texts matter only for units that toxic texts have; those are joined below.
-                yield pd.DataFrame({"unit": list(counts), "toxic": [n * mark for n in counts.values()], "clean": [n * (1 - mark) for n in counts.values()]})
+                if counts:
+                    yield pd.DataFrame({"unit": list(counts), "toxic": [n * mark for n in counts.values()], "clean": [n * (1 - mark) for n in counts.values()]})
 
     sizes = {row["mark"]: row["count"] for row in sample.groupBy("mark").count().collect()}
     if not sizes.get(1):
@@ -119,7 +120,8 @@ def learn_words(sample: DataFrame) -> dict[str, float]:
             for text in frame["text"]:
                 words = ["", *WORDS.findall(text.lower()), ""]
                 found.update((u, f"{words[i - 1]} {words[i + 1]}") for i in range(1, len(words) - 1) for u in units(words[i]) if u in candidates)
-            yield pd.DataFrame(list(found), columns=["unit", "around"])
+            if found:
+                yield pd.DataFrame(list(found), columns=["unit", "around"])
 
     around = sample.where("mark = 1").select("text").mapInPandas(neighbours, "unit string, around string")
     # A text's copies repeat a word between the same neighbours; they count as one occurrence.
