@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # optional decimal point followed by digits ("12", "-3", "0.25").  Flagged
 # readings such as "T", "21.1s" or "10V", and "NA", "-", "", "NaN", "1e3",
 # "0x10" are not numbers.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Veltkamp splitting constant 2^27 + 1, used to split a double into two
 # halves whose products are exact (Dekker's exact product).
@@ -94,14 +94,20 @@ def round_half_up(x: Column | str) -> Column:
     return F.floor(_col(x) + F.lit(0.5)).cast("bigint")
 
 
-# Every mean and total is summed over values scaled by 10^9 and rounded to
-# 64-bit integers, so it is exact for inputs with up to nine decimals.
-EXACT_SCALE = 1_000_000_000.0
+# Every mean and total adds up whole parts and billionths as separate 64-bit
+# integers, so it is exact for inputs with up to nine decimals.
+EXACT_SCALE = 1_000_000_000
 
 
-def _scaled(x: Column) -> Column:
-    """The value times 10^9 as a long, NULL when NULL or out of the long range."""
-    return F.rint(x * F.lit(EXACT_SCALE)).try_cast("long")
+def _parts(x: Column) -> tuple[Column, Column]:
+    """The whole part of a double and its rest in billionths, both as longs."""
+    whole = x.cast("long")
+    return whole, F.rint((x - whole) * F.lit(float(EXACT_SCALE))).cast("long")
+
+
+def _joined(whole: Column, rest: Column) -> Column:
+    """Summed parts as a double number of billionths, rounded once."""
+    return (whole.cast("decimal(20,0)") * F.lit(EXACT_SCALE).cast("decimal(10,0)") + rest.cast("decimal(20,0)")).cast("double")
 
 
 def exact_avg(x: Column | str) -> Column:
@@ -109,64 +115,50 @@ def exact_avg(x: Column | str) -> Column:
 
     A plain double sum depends on the order in which partial sums merge, so a
     mean that is exactly a rounding tie (27.15 from 27.1 and 27.2) could round
-    either way from one run to the next.  Here values are scaled to integers
-    (exact for up to nine decimals), summed as 64-bit integers, and divided
-    once by ``count * 10^9``: the result is the double nearest the exact
-    mean, computed in fast fixed-width arithmetic.  If a value or the sum
-    leaves the 64-bit range, the plain double mean is used instead.
+    either way from one run to the next.  Integer sums do not, and they are
+    divided once.  Inputs count to nine decimals.
     """
     v = _col(x)
-    scaled = _scaled(v)
-    exact = F.when(F.count(scaled) == F.count(v), F.try_sum(scaled) / (F.count(v) * F.lit(EXACT_SCALE)))
-    return F.coalesce(exact, F.avg(v))
+    whole, rest = _parts(v)
+    return F.when(F.count(v) > 0, _joined(F.sum(whole), F.sum(rest)) / (F.count(v) * F.lit(float(EXACT_SCALE))))
 
 
 def exact_sum(x: Column | str) -> Column:
     """Sum of the non-NULL values, exact and order-independent like :func:`exact_avg` (NULL when none)."""
-    v = _col(x)
-    scaled = _scaled(v)
-    exact = F.when(F.count(scaled) == F.count(v), F.try_sum(scaled) / F.lit(EXACT_SCALE))
-    return F.coalesce(exact, F.sum(v))
+    whole, rest = _parts(_col(x))
+    return _joined(F.sum(whole), F.sum(rest)) / F.lit(float(EXACT_SCALE))
 
 
 # --- mergeable state of an exact mean or sum -------------------------------------
 #
 # A running table can keep, per key, the state below and fold new rows into
-# it without rereading old rows: ``n`` non-NULL values, ``s`` their exact
-# scaled sum (NULL once any value or partial sum left the 64-bit range) and
-# ``d`` their plain double sum for that fallback.
+# it without rereading old rows: ``n`` non-NULL values, ``s`` the sum of their
+# whole parts and ``d`` the sum of their billionths.
 
 
 def exact_state(x: Column | str, prefix: str) -> list[Column]:
     """Aggregates giving the mergeable state of the non-NULL values of ``x``."""
     v = _col(x)
-    scaled = _scaled(v)
-    fits = F.count(scaled) == F.count(v)
-    s = F.when(fits, F.coalesce(F.try_sum(scaled), F.when(F.count(scaled) == 0, F.lit(0).cast("long"))))
+    whole, rest = _parts(v)
+    none = F.lit(0).cast("long")
     return [
         F.count(v).alias(f"{prefix}_n"),
-        s.alias(f"{prefix}_s"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias(f"{prefix}_d"),
+        F.coalesce(F.sum(whole), none).alias(f"{prefix}_s"),
+        F.coalesce(F.sum(rest), none).alias(f"{prefix}_d"),
     ]
 
 
 def merge_exact_state(prefix: str) -> list[Column]:
     """Aggregates folding several states of the same key into one."""
-    s = F.col(f"{prefix}_s")
-    return [
-        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
-        F.when(F.count(s) == F.count(F.lit(1)), F.try_sum(s)).alias(f"{prefix}_s"),
-        F.sum(f"{prefix}_d").alias(f"{prefix}_d"),
-    ]
+    return [F.sum(f"{prefix}_{part}").alias(f"{prefix}_{part}") for part in "nsd"]
 
 
 def state_mean(prefix: str) -> Column:
-    """The mean a state stands for: exact while its sum fits, else the double mean; NULL when empty."""
-    n, s, d = F.col(f"{prefix}_n"), F.col(f"{prefix}_s"), F.col(f"{prefix}_d")
-    return F.when(n > 0, F.coalesce(s / (n * F.lit(EXACT_SCALE)), d / n))
+    """The mean a state stands for; NULL when it holds no value."""
+    n = F.col(f"{prefix}_n")
+    return F.when(n > 0, _joined(F.col(f"{prefix}_s"), F.col(f"{prefix}_d")) / (n * F.lit(float(EXACT_SCALE))))
 
 
 def state_sum(prefix: str) -> Column:
     """The sum a state stands for; NULL when it holds no value."""
-    n, s, d = F.col(f"{prefix}_n"), F.col(f"{prefix}_s"), F.col(f"{prefix}_d")
-    return F.when(n > 0, F.coalesce(s / F.lit(EXACT_SCALE), d))
+    return F.when(F.col(f"{prefix}_n") > 0, _joined(F.col(f"{prefix}_s"), F.col(f"{prefix}_d")) / F.lit(float(EXACT_SCALE)))

@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Feed time formats.
-HOUR_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2})$"  # generation period, e.g. 2026-01-20T05
-SECOND_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"  # report time
+HOUR_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2})\z"  # generation period, e.g. 2026-01-20T05
+SECOND_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\z"  # report time
 # Reply time with an optional UTC offset, e.g. 2026-01-20T12:48:18+00:00.
-OFFSET_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(Z|([+-])(\d{2}):?(\d{2}))?$"
+OFFSET_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(Z|([+-])(\d{2}):?(\d{2}))?\z"
 
 
 def _col(c: Column | str) -> Column:

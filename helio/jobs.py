@@ -10,7 +10,6 @@ folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from helio.sources.pages import read_generation_pages as _read_pages
 from helio.sources.raw import RawFeeds
 from helio.sources.sun import read_sun_responses as _read_sun
 
-log = logging.getLogger(__name__)
 
 DEFAULT_REGION = "QSV"
 DEFAULT_DAY = "2026-02-10"
@@ -309,6 +307,10 @@ def approx_feed_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- staging, exports and loads (these write files) -------------------------------------
 
 
+# Where a staged feed's profile is stored, inside its output folder.
+SUMMARY_FOLDER = "_profile"
+
+
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or scratch_dir(spark, label)
 
@@ -316,19 +318,19 @@ def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
 def stage_generation_feed(
     spark: SparkSession, raw_dir: str, out_dir: str | None = None, respondents=None, fuel="SUN", start=None, end=None
 ) -> DataFrame:
-    """Write the staged hourly generation CSV and return its rows; the feed profile is logged."""
+    """Write the staged hourly generation CSV and return its rows; the feed's profile is stored beside it."""
     f = feeds(spark, raw_dir)
-    staged = staging.stage_generation_feed(
-        f.generation_pages, f.grid_regions, _out(spark, out_dir, "stage-generation"), respondents, fuel, start, end
-    )
-    _log_summary("generation feed", staged.summary)
+    out = _out(spark, out_dir, "stage-generation")
+    staged = staging.stage_generation_feed(f.generation_pages, f.grid_regions, out, respondents, fuel, start, end)
+    staged.summary.write.parquet(f"{out}/{SUMMARY_FOLDER}")
     return staged.rows
 
 
 def stage_weather_feed(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one pruned, sorted weather CSV per region and return the staged rows."""
-    staged = staging.stage_weather_feed(feeds(spark, raw_dir).weather_reports, _out(spark, out_dir, "stage-weather"))
-    _log_summary("weather feed", staged.summary)
+    """Write one pruned, sorted weather CSV per region and return the staged rows; the feed's profile is stored beside them."""
+    out = _out(spark, out_dir, "stage-weather")
+    staged = staging.stage_weather_feed(feeds(spark, raw_dir).weather_reports, out)
+    staged.summary.write.parquet(f"{out}/{SUMMARY_FOLDER}")
     return staged.rows
 
 
@@ -364,8 +366,3 @@ def export_correlation_documents(
 def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw tables into a warehouse folder; return the seven tables' row counts."""
     return warehouse.build_warehouse(spark, feeds(spark, raw_dir), _out(spark, out_dir, "warehouse"))
-
-
-def _log_summary(what: str, summary: DataFrame) -> None:
-    for row in summary.limit(1000).collect():
-        log.info("%s: %s", what, row.asDict())

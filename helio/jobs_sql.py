@@ -520,10 +520,12 @@ HOURLY_GENERATION_PROFILE_SQL = _q(
 STATION_HOUR_COVERAGE_SQL = _q(
     f"""SELECT region, station_code, month, hours_reported, hours_in_month,
            {_round("hours_reported / CAST(hours_in_month AS DOUBLE)", 4)} AS coverage
-    FROM (SELECT s.region, w.station_code, CAST(date_trunc('month', w.hour) AS DATE) AS month,
-                 count(*) AS hours_reported,
-                 CAST(day(last_day(CAST(date_trunc('month', w.hour) AS DATE))) * 24 AS BIGINT) AS hours_in_month
-          FROM weather_hourly w JOIN stations s USING (station_code) GROUP BY ALL)"""
+    FROM (WITH found AS (SELECT w.station_code, CAST(date_trunc('month', w.hour) AS DATE) AS month, count(*) AS n
+                         FROM weather_hourly w SEMI JOIN stations s USING (station_code) GROUP BY ALL),
+               months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM found)
+          SELECT s.region, s.station_code, m.month, coalesce(f.n, 0) AS hours_reported,
+                 CAST(day(last_day(m.month)) * 24 AS BIGINT) AS hours_in_month
+          FROM stations s CROSS JOIN months m LEFT JOIN found f ON f.station_code = s.station_code AND f.month = m.month)"""
 )
 
 STAGE_GENERATION_FEED_SQL = _q(

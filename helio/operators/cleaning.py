@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helio.functions import hour_of, is_number, parse_date, parse_hour, parse_number, parse_seconds, parse_utc
-from helio.operators.dimensions import broadcast_if_small, region_codes
+from helio.operators.dimensions import region_codes
 from helio.schemas import HOURLY_FIELDS, REPORT_IDENTITY, WEATHER_NUMERIC_FIELDS
 from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.sun import ok_replies
@@ -48,8 +48,8 @@ def select_generation_feed(
 ) -> DataFrame:
     """Records of chosen respondents and fuel whose period lies in [start, end] (hours, inclusive).
 
-    ``respondents`` is a list of codes, a one-column DataFrame of codes
-    (joined as a broadcast semi join), or None for every respondent.
+    ``respondents`` is a code, a list of codes, a one-column DataFrame of codes
+    (semi-joined), or None for every respondent.
     Matching is exact and case-sensitive; repeats and revisions stay.
     """
     out = records.filter(F.col("fueltype") == F.lit(fuel))
@@ -59,10 +59,10 @@ def select_generation_feed(
     if hi is not None:
         out = out.filter(F.col("period") <= F.lit(hi).cast("timestamp_ntz"))
     if isinstance(respondents, DataFrame):
-        codes = broadcast_if_small(respondents.select(F.col(respondents.columns[0]).alias("respondent")).distinct())
+        codes = respondents.select(F.col(respondents.columns[0]).alias("respondent")).distinct()
         out = out.join(codes, "respondent", "left_semi")
     elif respondents is not None:
-        out = out.filter(F.col("respondent").isin(list(respondents)))
+        out = out.filter(F.col("respondent").isin([respondents] if isinstance(respondents, str) else list(respondents)))
     return out.select(*records.columns)
 
 
@@ -156,15 +156,15 @@ def select_weather_feed(
 ) -> DataFrame:
     """Raw reports of chosen stations whose DATE falls within [start, end], unchanged, repeats kept.
 
-    ``stations`` is a list of station codes, a DataFrame whose first column
-    holds station codes (broadcast semi join), or None for all stations.
+    ``stations`` is a station code, a list of them, a DataFrame whose first column
+    holds station codes (semi-joined), or None for all stations.
     """
     out = reports_between(reports, start, end)
     if isinstance(stations, DataFrame):
-        codes = broadcast_if_small(stations.select(F.col(stations.columns[0]).alias("STATION")).distinct())
+        codes = stations.select(F.col(stations.columns[0]).alias("STATION")).distinct()
         out = out.join(codes, "STATION", "left_semi")
     elif stations is not None:
-        out = out.filter(F.col("STATION").isin(list(stations)))
+        out = out.filter(F.col("STATION").isin([stations] if isinstance(stations, str) else list(stations)))
     return out.select(*reports.columns)
 
 

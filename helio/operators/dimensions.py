@@ -1,33 +1,18 @@
-"""Region and station dimensions, and the size-checked broadcast used to join them."""
+"""Region and station dimensions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast to every task only when it has at most this many
-# rows; above it the join falls back to a shuffle join chosen by Spark.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after checking its row count.
-
-    Dimension tables are small, so the count reads Parquet footers or a few
-    rows.  A dimension that outgrows ``row_limit`` is joined by shuffle
-    instead of being shipped whole to every task.
-    """
-    return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df
-
-
 def load_regions(grid_regions: DataFrame) -> DataFrame:
     """The region dimension: one row per region list row, code and name unchanged."""
     return grid_regions.select("code", "name")
 
 
 def region_codes(grid_regions: DataFrame) -> DataFrame:
-    """Distinct region codes, ready to be broadcast into a semi or left join."""
-    return broadcast_if_small(grid_regions.select("code").distinct())
+    """Distinct region codes, ready for a semi or left join."""
+    return grid_regions.select("code").distinct()
 
 
 def load_weather_stations(weather_stations: DataFrame, grid_regions: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from helio.functions import exact_avg, exact_sum, parse_seconds, py_round
 from helio.operators.cleaning import SOLAR_FUEL, has_hourly_data
-from helio.operators.dimensions import broadcast_if_small
 from helio.schemas import WAREHOUSE_TABLES
 
 
@@ -35,7 +34,7 @@ def _duplicates(table: str, rule: str, df: DataFrame, key: str) -> DataFrame:
 
 def _orphans(table: str, rule: str, df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose ``key`` is not a value of ``parent_key`` (NULL keys included)."""
-    codes = broadcast_if_small(parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct())
+    codes = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
     orphans = df.select(key).join(codes, key, "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(table).alias("table"), F.lit(rule).alias("rule"), "violations"
@@ -172,7 +171,8 @@ def missing_sun_days(sun: DataFrame, regions: DataFrame, start=None, end=None) -
     lo = F.lit(start).cast("date") if start is not None else sun.select(F.min("date")).scalar()
     hi = F.lit(end).cast("date") if end is not None else sun.select(F.max("date")).scalar()
     codes = regions.select(F.col("code").alias("region")).distinct()
-    days = codes.select("region", F.explode(F.sequence(lo, hi)).alias("date"))
+    # A sequence runs backwards when its start lies after its end; no date is then in the range.
+    days = codes.select("region", F.explode(F.sequence(lo, hi)).alias("date")).where((F.col("date") >= lo) & (F.col("date") <= hi))
     return days.join(sun.select("region", "date"), ["region", "date"], "left_anti")
 
 
@@ -272,24 +272,26 @@ def approx_feed_coverage(solar: DataFrame) -> DataFrame:
 
 
 def station_hour_coverage(hourly: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per known station and month with weather: hours reported, hours in the month, and their ratio.
+    """Per known station and month: hours with a report, hours in the month, and their ratio.
 
     ``hourly`` is the station-hour weather table, ``stations`` the station
-    dimension.  The ratio (4 places) shows which stations leave gaps that
-    turn into NULL weather in the daily summary.
+    dimension.  Every month from the first to the last report of any known station
+    counts, so a station that is silent for a whole month shows with ratio 0.  The
+    ratio (4 places) shows which stations leave gaps that turn into NULL weather in
+    the daily summary.
     """
-    dim = broadcast_if_small(stations.select("station_code", "region"))
-    per_month = (
-        hourly.join(dim, "station_code")
-        .groupBy("region", "station_code", F.trunc(F.col("hour").cast("date"), "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("hours_reported"))
-    )
+    dim = stations.select("region", "station_code")
+    month = F.trunc(F.col("hour").cast("date"), "month")
+    reported = hourly.join(dim, "station_code", "left_semi").groupBy("station_code", month.alias("month")).agg(F.count(F.lit(1)).alias("found"))
+    lo, hi = reported.select(F.min("month")).scalar(), reported.select(F.max("month")).scalar()
+    all_months = dim.select("*", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     hours_in_month = (F.dayofmonth(F.last_day("month")) * 24).cast("bigint")
-    return per_month.select(
+    hours_reported = F.coalesce("found", F.lit(0).cast("bigint"))
+    return all_months.join(reported, ["station_code", "month"], "left").select(
         "region",
         "station_code",
         "month",
-        "hours_reported",
+        hours_reported.alias("hours_reported"),
         hours_in_month.alias("hours_in_month"),
-        py_round(F.col("hours_reported") / hours_in_month, 4).alias("coverage"),
+        py_round(hours_reported / hours_in_month, 4).alias("coverage"),
     )

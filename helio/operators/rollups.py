@@ -28,7 +28,6 @@ from helio.functions import (
     state_mean,
     state_sum,
 )
-from helio.operators.dimensions import broadcast_if_small
 from helio.schemas import ALIGNED_MEASURES, DAILY_COLUMNS, MONTHLY_COLUMNS, WEATHER_MEAN_MEASURES
 
 
@@ -85,7 +84,7 @@ def region_weather(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     names the hour ``period`` so it joins the solar fact on (region, period)
     without another exchange.
     """
-    dim = broadcast_if_small(stations.select("station_code", "region"))
+    dim = stations.select("station_code", "region")
     return (
         hourly.join(dim, "station_code")
         .groupBy("region", F.col("hour").alias("period"))

@@ -195,21 +195,14 @@ def solar_comparison_long(monthly: DataFrame, start=None, end=None) -> DataFrame
     )
 
 
-# A side-by-side comparison gets two columns per region; past this many
-# regions the long form is the usable shape.
-MAX_PIVOT_REGIONS = 500
-
-
-def solar_comparison(monthly: DataFrame, regions: DataFrame, start=None, end=None) -> DataFrame:
+def solar_comparison(monthly: DataFrame, regions: DataFrame, start=None, end=None, shown=None) -> DataFrame:
     """Months side by side: ``<region>_total_mwh`` and ``<region>_avg_daily_mwh`` per lower-cased region.
 
-    The pivot columns come from the region dimension (a bounded list), so the
-    pivot needs no extra pass over the data.  A region without a month's row
+    ``shown`` lists the region codes to compare; by default all of the region
+    dimension get columns, so the pivot needs no extra pass over the data.  A region without a month's row
     reads NULL there.
     """
-    codes = [r[0] for r in regions.select(F.lower("code")).distinct().orderBy(1).limit(MAX_PIVOT_REGIONS + 1).collect()]
-    if len(codes) > MAX_PIVOT_REGIONS:
-        raise ValueError(f"more than {MAX_PIVOT_REGIONS} regions; use solar_comparison_long")
+    codes = sorted({c.lower() for c in shown}) if shown is not None else [r[0] for r in regions.select(F.lower("code")).distinct().orderBy(1).collect()]
     long = solar_comparison_long(monthly, start, end)
     return (
         long.groupBy("month")

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from helio.functions import date_of, month_of
 from helio.operators import cleaning, quality, rollups
-from helio.operators.dimensions import broadcast_if_small
 from helio.plans.model import WarehouseModel
 from helio.schemas import DAILY_COLUMNS, MONTHLY_COLUMNS, WAREHOUSE_TABLES
 from helio.session import checkpoint_root, cut_lineage
@@ -176,7 +175,7 @@ def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -
     checkpoint_root(spark)
     wh = StoredWarehouse(spark, wh_dir)
     applied = spark.read.parquet(table_path(wh_dir, APPLIED_PAGES))
-    new_pages = cut_lineage(pages.join(broadcast_if_small(applied), "page_id", "left_anti"))
+    new_pages = cut_lineage(pages.join(applied, "page_id", "left_anti"))
     new_ids = new_pages.select("page_id").distinct()
     regions = wh.table("regions")
 
@@ -186,18 +185,18 @@ def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -
             "period",
         )
     )
-    months = broadcast_if_small(new_solar.select(PART).distinct())
+    months = new_solar.select(PART).distinct()
     stored_solar = read_table(spark, wh_dir, "solar_generation", with_part=True)
     merged_solar = cut_lineage(
         stored_solar.join(months, PART, "left_semi")
-        .join(broadcast_if_small(new_ids), "page_id", "left_anti")
+        .join(new_ids, "page_id", "left_anti")
         .unionByName(new_solar)
     )
     _write_fact(merged_solar, wh_dir, "solar_generation", dynamic=True)
 
     touched_days = cut_lineage(new_solar.select("region", date_of("period").alias("date")).distinct())
-    day_keys = broadcast_if_small(touched_days)
-    dates = broadcast_if_small(touched_days.select("date").distinct())
+    day_keys = touched_days
+    dates = touched_days.select("date").distinct()
     solar_days = merged_solar.withColumn("date", date_of("period")).join(day_keys, ["region", "date"], "left_semi")
     hourly = (
         read_table(spark, wh_dir, "weather_hourly", with_part=True)
@@ -218,7 +217,7 @@ def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -
     )
     _write_fact(merged_daily, wh_dir, "daily_summary", dynamic=True)
 
-    month_keys = broadcast_if_small(touched_days.select("region", month_of("date").alias("month")).distinct())
+    month_keys = touched_days.select("region", month_of("date").alias("month")).distinct()
     fresh_months = rollups.monthly_summary(
         merged_daily.withColumn("month", month_of("date")).join(month_keys, ["region", "month"], "left_semi").drop("month")
     )
@@ -249,7 +248,7 @@ def merge_latest_values(spark: SparkSession, table: str, records: DataFrame) ->
     fresh = quality.latest_generation_values(records)
     fresh = cut_lineage(_with_part(fresh, "period"))
     if path_exists(spark, table):
-        months = broadcast_if_small(fresh.select(PART).distinct())
+        months = fresh.select(PART).distinct()
         stored = spark.read.parquet(table).join(months, PART, "left_semi")
         fresh = stored.unionByName(fresh)
     combined = (

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 _CSV_OPTIONS = {
     "header": "true",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
