@@ -92,9 +92,13 @@ def clean_sun_times(spark: SparkSession, raw_dir: str) -> DataFrame:
     return model(spark, raw_dir).sun
 
 
-def rejected_generation_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+def rejected_generation_rows(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the generation rows that cleaning rejects to a quarantine table and return its rows."""
     f = feeds(spark, raw_dir)
-    return cleaning.rejected_generation_rows(f.generation_pages, f.grid_regions)
+    rejected = cleaning.rejected_generation_rows(f.generation_pages, f.grid_regions)
+    path = f"{_out(spark, out_dir, 'quarantine')}/rejected_generation"
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def weather_flag_counts(spark: SparkSession, raw_dir: str) -> DataFrame:

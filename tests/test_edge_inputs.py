@@ -63,3 +63,10 @@ def test_staging_stores_the_whole_profile(spark, sf001, scratch):
     jobs.stage_weather_feed(spark, sf001, out_dir=f"{scratch}/staged")
     stored = spark.read.parquet(f"{scratch}/staged/{jobs.SUMMARY_FOLDER}")
     assert stored.count() == jobs.weather_profile(spark, sf001).count() > 0
+
+
+def test_rejected_rows_are_kept_in_quarantine(spark, sf001, scratch):
+    returned = jobs.rejected_generation_rows(spark, sf001, out_dir=scratch)
+    stored = spark.read.parquet(f"{scratch}/rejected_generation")
+    assert stored.columns == returned.columns
+    assert stored.count() == returned.count() > 0
