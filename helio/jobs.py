@@ -21,14 +21,21 @@ from helio.session import scratch_dir
 from helio.sources.pages import read_generation_pages as _read_pages
 from helio.sources.raw import RawFeeds
 from helio.sources.sun import read_sun_responses as _read_sun
+from helio.sources.versions import TableSet, is_versioned
 
 
 DEFAULT_REGION = "QSV"
 DEFAULT_DAY = "2026-02-10"
 
 
-def model(spark: SparkSession, raw_dir: str, start=None, end=None) -> WarehouseModel:
-    """The lazy warehouse over the raw tables in ``raw_dir``, optionally cut to a date window."""
+def model(spark: SparkSession, raw_dir: str, start=None, end=None) -> WarehouseModel | warehouse.StoredWarehouse:
+    """The warehouse tables, optionally cut to a date window.
+
+    ``raw_dir`` is a folder of raw tables, from which they are derived, or one that
+    ``build_warehouse`` wrote, from which they are read.
+    """
+    if is_versioned(spark, raw_dir):
+        return warehouse.StoredWarehouse(TableSet(spark, raw_dir), start, end)
     return WarehouseModel.from_raw(RawFeeds.load(spark, raw_dir), start, end)
 
 
@@ -287,8 +294,10 @@ def duplicate_generation_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.duplicate_generation_rows(_read_pages(feeds(spark, raw_dir).generation_pages))
 
 
-def latest_generation_values(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.latest_generation_values(_read_pages(feeds(spark, raw_dir).generation_pages))
+def latest_generation_values(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the generation pages into the table of current values in ``out_dir`` and return that table."""
+    records = _read_pages(feeds(spark, raw_dir).generation_pages)
+    return warehouse.merge_latest_values(spark, _out(spark, out_dir, "latest-values"), records)
 
 
 def summary_completeness(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.raw import RawFeeds
 
 
-def _as_date(value: str | dt.date | None) -> dt.date | None:
+def as_date(value: str | dt.date | None) -> dt.date | None:
+    """A date from ``YYYY-MM-DD`` text; dates and None stay as they are."""
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
@@ -43,7 +44,7 @@ class WarehouseModel:
 
     @classmethod
     def from_raw(cls, feeds: RawFeeds, first_date=None, last_date=None) -> WarehouseModel:
-        return cls(feeds, _as_date(first_date), _as_date(last_date))
+        return cls(feeds, as_date(first_date), as_date(last_date))
 
     # --- dimensions -------------------------------------------------------
     @cached_property

@@ -1,48 +1,42 @@
 """The stored warehouse: full load, summary refresh and incremental merge of late pages.
 
-Layout under a warehouse folder, one Parquet table per folder:
-
-- ``regions``, ``weather_stations``: dimensions, rewritten in full.
-- ``solar_generation``, ``weather_hourly``, ``sunrise_sunset``,
-  ``daily_summary``: facts partitioned by ``part_month`` (first day of the
-  month of their time), so a merge rewrites only the months it touches and
-  readers of a date range prune whole folders.  ``solar_generation`` also
-  keeps the ``page_id`` each row came from.
-- ``monthly_summary``: small, rewritten in full.
-- ``_applied_pages``: ids of every generation page already loaded.
-
-Intermediate results that are both read and rewritten are cut from their
-lineage with ``checkpoint()`` in the session's shared checkpoint folder, so a
-lost executor recomputes from the checkpoint rather than from the raw feeds,
-and a table is never overwritten by a job that is still reading it.
+The seven tables and the ids of the generation pages already loaded are kept in one
+folder whose changes are published together (:mod:`helio.sources.versions`), so a load
+or merge that stops part-way changes nothing and can run again.  Facts and summaries
+are partitioned by month: a merge writes only the months it touches, and readers of a
+date range open no others.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helio.functions import date_of, month_of
 from helio.operators import cleaning, quality, rollups
-from helio.plans.model import WarehouseModel
-from helio.schemas import DAILY_COLUMNS, MONTHLY_COLUMNS, WAREHOUSE_TABLES
-from helio.session import checkpoint_root, cut_lineage
-from helio.sources.files import path_exists, write_table
+from helio.plans.model import WarehouseModel, as_date
+from helio.schemas import DAILY_COLUMNS, WAREHOUSE_TABLES
 from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.raw import RawFeeds
+from helio.sources.versions import TableSet
 
 PART = "part_month"
-APPLIED_PAGES = "_applied_pages"
+APPLIED_PAGES = "applied_pages"
+LATEST_VALUES = "latest_values"
 
-# Partitioned fact tables: the time column that decides the month, and the
-# key that spreads a month over writer tasks.
-_FACTS = {
+# Partitioned tables: the time column that decides the month, and the key that
+# spreads a month over writer tasks.
+_BY_MONTH = {
     "solar_generation": ("period", "region"),
     "weather_hourly": ("hour", "station_code"),
     "sunrise_sunset": ("date", "region"),
     "daily_summary": ("date", "region"),
+    "monthly_summary": ("month", "region"),
+    LATEST_VALUES: ("period", "respondent"),
 }
 
 
@@ -50,52 +44,79 @@ class ConstraintViolation(ValueError):
     """Raised before any table is written when the warehouse rules are broken."""
 
 
-def table_path(wh_dir: str, name: str) -> str:
-    return f"{wh_dir.rstrip('/')}/{name}"
+def by_month(df: DataFrame, name: str) -> DataFrame:
+    """Rows of a table with their month, spread over tasks by month and key, sorted by key and time."""
+    time_col, key = _BY_MONTH[name]
+    return df.withColumn(PART, month_of(date_of(time_col))).repartition(PART, key).sortWithinPartitions(key, time_col)
 
 
-def _with_part(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withColumn(PART, month_of(date_of(time_col)))
+def read_table(spark: SparkSession, wh_dir: str, name: str) -> DataFrame:
+    """A stored table, without its month partition and the page each row came from."""
+    return StoredWarehouse(TableSet(spark, wh_dir)).table(name)
 
 
-def _write_fact(df: DataFrame, wh_dir: str, name: str, dynamic: bool = False) -> None:
-    """Write a fact table partitioned by month, spread over tasks by (month, key), sorted by key and time."""
-    time_col, key = _FACTS[name]
-    if PART not in df.columns:
-        df = _with_part(df, time_col)
-    out = df.repartition(PART, key).sortWithinPartitions(key, time_col).write
-    if dynamic:
-        out = out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        out = out.mode("overwrite")
-    out.partitionBy(PART).parquet(table_path(wh_dir, name))
-
-
-def read_table(spark: SparkSession, wh_dir: str, name: str, with_part: bool = False) -> DataFrame:
-    """A stored table; the month partition column and page lineage are dropped unless asked for."""
-    df = spark.read.parquet(table_path(wh_dir, name))
-    if not with_part:
-        df = df.drop(PART)
-        if name == "solar_generation":
-            df = df.drop("page_id")
-    return df
-
-
-@dataclass(frozen=True)
+@dataclass
 class StoredWarehouse:
-    """The stored tables of a warehouse folder as DataFrames."""
+    """The stored tables under the names that :class:`WarehouseModel` gives them, optionally cut to a date window."""
 
-    spark: SparkSession
-    wh_dir: str
+    stored: TableSet
+    first_date: dt.date | str | None = None
+    last_date: dt.date | str | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.wh_dir, name)
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in WAREHOUSE_TABLES}
+        rows = self.stored.read(name, self._months(name))
+        rows = rows.drop(PART, "page_id") if name == "solar_generation" else rows.drop(PART)
+        if name not in _BY_MONTH or name == "monthly_summary":
+            return rows
+        day = date_of(_BY_MONTH[name][0])
+        if self.first_date is not None:
+            rows = rows.filter(day >= F.lit(as_date(self.first_date)))
+        if self.last_date is not None:
+            rows = rows.filter(day <= F.lit(as_date(self.last_date)))
+        return rows
+
+    def _months(self, name: str) -> list[str] | None:
+        """The month partitions that can hold rows of the window."""
+        if name not in _BY_MONTH or (self.first_date is None and self.last_date is None):
+            return None
+        low = f"{PART}={as_date(self.first_date).replace(day=1)}" if self.first_date is not None else ""
+        high = f"{PART}={as_date(self.last_date)}" if self.last_date is not None else "~"
+        return [part for part in self.stored.parts(name) if low <= part <= high]
+
+    @property
+    def regions(self) -> DataFrame:
+        return self.table("regions")
+
+    @property
+    def stations(self) -> DataFrame:
+        return self.table("weather_stations")
+
+    @property
+    def solar(self) -> DataFrame:
+        return self.table("solar_generation")
+
+    @property
+    def weather_hourly(self) -> DataFrame:
+        return self.table("weather_hourly")
+
+    @property
+    def sun(self) -> DataFrame:
+        return self.table("sunrise_sunset")
+
+    @cached_property
+    def aligned(self) -> DataFrame:
+        return rollups.align_solar_weather(self.solar, rollups.region_weather(self.weather_hourly, self.stations))
+
+    @property
+    def daily(self) -> DataFrame:
+        return self.table("daily_summary")
+
+    @property
+    def monthly(self) -> DataFrame:
+        return self.table("monthly_summary")
 
     def counts(self) -> DataFrame:
-        return quality.table_counts(self.tables())
+        return quality.table_counts({name: self.table(name) for name in WAREHOUSE_TABLES})
 
 
 def daily_from_base(solar: DataFrame, hourly: DataFrame, stations: DataFrame, sun: DataFrame) -> DataFrame:
@@ -112,164 +133,113 @@ def daily_from_base(solar: DataFrame, hourly: DataFrame, stations: DataFrame, su
 def build_warehouse(spark: SparkSession, feeds: RawFeeds, wh_dir: str) -> DataFrame:
     """Load the raw feeds into the seven warehouse tables and return their row counts.
 
-    The base facts are computed once and checkpointed; the constraint rules
-    are checked on them, and on any violation the load raises before
-    writing anything.  Then the five base tables are replaced in full, the
-    daily summary is built from the stored base tables and written, and the
-    monthly summary is built from the stored daily table.  A rerun, also
-    after a stop part-way, leaves the same tables.
+    The base tables are written once, unpublished, and the constraint rules checked on
+    them; on any violation they are removed again and the load raises.  Then the daily
+    summary is built from the stored base tables, the monthly one from the stored daily
+    table, and all are published together.
     """
-    checkpoint_root(spark)
     model = WarehouseModel.from_raw(feeds)
     solar = cleaning.clean_solar_records(model.generation_records, feeds.grid_regions, keep_page_id=True)
-    solar = cut_lineage(solar)
-    hourly = cut_lineage(model.weather_hourly)
-    sun = cut_lineage(model.sun)
-    problems = (
-        quality.check_constraints(model.regions, feeds.weather_stations, solar, hourly, sun)
-        .filter(F.col("violations") > 0)
-        .collect()
-    )
-    if problems:
-        detail = ", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in problems)
-        raise ConstraintViolation(f"warehouse rules broken, nothing written: {detail}")
-
-    write_table(model.regions, table_path(wh_dir, "regions"))
-    write_table(model.stations, table_path(wh_dir, "weather_stations"))
-    _write_fact(solar, wh_dir, "solar_generation")
-    _write_fact(hourly, wh_dir, "weather_hourly")
-    _write_fact(sun, wh_dir, "sunrise_sunset")
-    write_table(feeds.generation_pages.select("page_id").distinct(), table_path(wh_dir, APPLIED_PAGES))
-    refresh_summaries(spark, wh_dir)
-    return StoredWarehouse(spark, wh_dir).counts()
+    tables = TableSet(spark, wh_dir)
+    wh = StoredWarehouse(tables)
+    try:
+        tables.replace("regions", model.regions)
+        tables.replace("weather_stations", model.stations)
+        for name, rows in (("solar_generation", solar), ("weather_hourly", model.weather_hourly), ("sunrise_sunset", model.sun)):
+            tables.replace(name, by_month(rows, name), PART)
+        tables.replace(APPLIED_PAGES, feeds.generation_pages.select("page_id").distinct())
+        rules = quality.check_constraints(wh.regions, feeds.weather_stations, wh.solar, wh.weather_hourly, wh.sun)
+        problems = rules.filter(F.col("violations") > 0).collect()
+        if problems:
+            detail = ", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in problems)
+            raise ConstraintViolation(f"warehouse rules broken, nothing written: {detail}")
+        _rebuild_summaries(tables)
+        tables.publish()
+    except Exception:
+        tables.discard()
+        raise
+    return wh.counts()
+
+
+def _rebuild_summaries(tables: TableSet) -> None:
+    wh = StoredWarehouse(tables)
+    daily = daily_from_base(wh.solar, wh.weather_hourly, wh.stations, wh.sun)
+    tables.replace("daily_summary", by_month(daily, "daily_summary"), PART)
+    tables.replace("monthly_summary", by_month(rollups.monthly_summary(wh.daily), "monthly_summary"), PART)
 
 
 def refresh_summaries(spark: SparkSession, wh_dir: str) -> DataFrame:
-    """Rebuild the daily summary from the stored base tables, store it, then the monthly one from it.
-
-    Returns the stored monthly summary.  A rerun writes the same two tables.
-    """
-    wh = StoredWarehouse(spark, wh_dir)
-    daily = daily_from_base(
-        wh.table("solar_generation"), wh.table("weather_hourly"), wh.table("weather_stations"), wh.table("sunrise_sunset")
-    )
-    _write_fact(daily, wh_dir, "daily_summary")
-    monthly = rollups.monthly_summary(wh.table("daily_summary"))
-    write_table(monthly, table_path(wh_dir, "monthly_summary"))
-    return wh.table("monthly_summary")
+    """Rebuild the daily summary from the stored base tables, then the monthly one from it; return the monthly one."""
+    tables = TableSet(spark, wh_dir)
+    _rebuild_summaries(tables)
+    tables.publish()
+    return StoredWarehouse(tables).monthly
 
 
 # --- incremental merge ---------------------------------------------------------------------
 
 
+def replace_days(tables: TableSet, days: DataFrame, fresh: DataFrame, parts: list[str]) -> None:
+    """Put the daily rows ``fresh`` in place of those of ``days`` (region, date), and renew the months ``parts``.
+
+    Monthly rows are always built from the daily rows as stored.
+    """
+    if "daily_summary" in tables:
+        kept = tables.read("daily_summary", parts).drop(PART).join(days, ["region", "date"], "left_anti")
+        fresh = kept.select(*DAILY_COLUMNS).unionByName(fresh.select(*DAILY_COLUMNS))
+    tables.replace("daily_summary", by_month(fresh, "daily_summary"), PART, parts)
+    monthly = rollups.monthly_summary(tables.read("daily_summary", parts))
+    tables.replace("monthly_summary", by_month(monthly, "monthly_summary"), PART, parts)
+
+
 def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -> DataFrame:
     """Merge newly arrived generation pages into a stored warehouse; return the stored daily summary.
 
-    Only pages whose id is not yet in ``_applied_pages`` count, so each page
-    is applied at most once.  Their solar rows replace any earlier rows of
-    the same page ids in the months they touch (a rerun after a stop gives
-    the same table); then only the region-days and region-months those rows
-    touch are recomputed and written back, and finally the page ids are
-    recorded.  The result equals a full build over all pages.
+    Pages already loaded are skipped.  The solar rows of the others are added, and the
+    region-days they touch and the months of those are computed again.  The result
+    equals a full build over all pages.  A merge that stops part-way changes nothing.
     """
-    checkpoint_root(spark)
-    wh = StoredWarehouse(spark, wh_dir)
-    applied = spark.read.parquet(table_path(wh_dir, APPLIED_PAGES))
-    new_pages = cut_lineage(pages.join(applied, "page_id", "left_anti"))
-    new_ids = new_pages.select("page_id").distinct()
-    regions = wh.table("regions")
-
-    new_solar = cut_lineage(
-        _with_part(
-            cleaning.clean_solar_records(flatten_generation_pages(new_pages, SOLAR_FIELDS), regions, keep_page_id=True),
-            "period",
+    tables = TableSet(spark, wh_dir)
+    wh = StoredWarehouse(tables)
+    new_pages = pages.join(tables.read(APPLIED_PAGES), "page_id", "left_anti")
+    new_ids, _ = tables.append(APPLIED_PAGES, new_pages.select("page_id").distinct())
+    new_pages = pages.join(new_ids, "page_id", "left_semi")
+    solar = cleaning.clean_solar_records(flatten_generation_pages(new_pages, SOLAR_FIELDS), wh.regions, keep_page_id=True)
+    added, parts = tables.append("solar_generation", by_month(solar, "solar_generation"), PART)
+    if parts:
+        days = added.select("region", date_of("period").alias("date")).distinct()
+
+        def touched(name: str, time_col: str, keys: list[str]) -> DataFrame:
+            rows = tables.read(name, parts).drop(PART).withColumn("date", date_of(time_col))
+            return rows.join(days.select(*keys).distinct(), keys, "left_semi")
+
+        fresh = daily_from_base(
+            touched("solar_generation", "period", ["region", "date"]),
+            touched("weather_hourly", "hour", ["date"]).drop("date"),
+            wh.stations,
+            touched("sunrise_sunset", "date", ["region", "date"]),
         )
-    )
-    months = new_solar.select(PART).distinct()
-    stored_solar = read_table(spark, wh_dir, "solar_generation", with_part=True)
-    merged_solar = cut_lineage(
-        stored_solar.join(months, PART, "left_semi")
-        .join(new_ids, "page_id", "left_anti")
-        .unionByName(new_solar)
-    )
-    _write_fact(merged_solar, wh_dir, "solar_generation", dynamic=True)
-
-    touched_days = cut_lineage(new_solar.select("region", date_of("period").alias("date")).distinct())
-    day_keys = touched_days
-    dates = touched_days.select("date").distinct()
-    solar_days = merged_solar.withColumn("date", date_of("period")).join(day_keys, ["region", "date"], "left_semi")
-    hourly = (
-        read_table(spark, wh_dir, "weather_hourly", with_part=True)
-        .join(months, PART, "left_semi")
-        .withColumn("date", date_of("hour"))
-        .join(dates, "date", "left_semi")
-        .drop("date", PART)
-    )
-    sun = wh.table("sunrise_sunset").join(day_keys, ["region", "date"], "left_semi")
-    fresh_days = daily_from_base(solar_days, hourly, wh.table("weather_stations"), sun)
-
-    stored_daily = read_table(spark, wh_dir, "daily_summary", with_part=True)
-    merged_daily = cut_lineage(
-        stored_daily.join(months, PART, "left_semi")
-        .join(day_keys, ["region", "date"], "left_anti")
-        .drop(PART)
-        .unionByName(fresh_days.select(*DAILY_COLUMNS))
-    )
-    _write_fact(merged_daily, wh_dir, "daily_summary", dynamic=True)
-
-    month_keys = touched_days.select("region", month_of("date").alias("month")).distinct()
-    fresh_months = rollups.monthly_summary(
-        merged_daily.withColumn("month", month_of("date")).join(month_keys, ["region", "month"], "left_semi").drop("month")
-    )
-    merged_monthly = cut_lineage(
-        wh.table("monthly_summary")
-        .join(month_keys, ["region", "month"], "left_anti")
-        .unionByName(fresh_months.select(*MONTHLY_COLUMNS))
-    )
-    write_table(merged_monthly, table_path(wh_dir, "monthly_summary"))
-    new_ids.write.mode("append").parquet(table_path(wh_dir, APPLIED_PAGES))
-    return wh.table("daily_summary")
+        replace_days(tables, days, fresh, parts)
+    tables.publish()
+    return wh.daily
 
 
 # --- latest values table -------------------------------------------------------------------
 
 
-def merge_latest_values(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
+def merge_latest_values(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
     """Keep a table of current generation values up to date with newly read records.
 
-    ``records`` are typed generation records (``read_generation_pages``).
-    The latest delivery per respondent, fuel and hour is a ``max`` over
-    (received_at, page_id, value), which is associative, so merging means
-    taking that maximum over the stored row and the new records of the same
-    key.  Only the months the new records touch are rewritten; merging the
-    same records twice changes nothing.
+    ``records`` are typed generation records (``read_generation_pages``).  The latest
+    delivery per respondent, fuel and hour is a maximum, so merging takes that maximum
+    over the stored rows and the new ones; merging records twice changes nothing.  Only
+    the months of the new records are written; records without a period have their own.
     """
-    checkpoint_root(spark)
+    tables = TableSet(spark, root)
     fresh = quality.latest_generation_values(records)
-    fresh = cut_lineage(_with_part(fresh, "period"))
-    if path_exists(spark, table):
-        months = fresh.select(PART).distinct()
-        stored = spark.read.parquet(table).join(months, PART, "left_semi")
-        fresh = stored.unionByName(fresh)
-    combined = (
-        fresh.groupBy("respondent", "fueltype", "period", PART)
-        .agg(F.max(F.struct("received_at", "page_id", "value")).alias("_l"))
-        .select(
-            "respondent",
-            "fueltype",
-            "period",
-            F.col("_l.value").alias("value"),
-            F.col("_l.received_at").alias("received_at"),
-            F.col("_l.page_id").alias("page_id"),
-            PART,
-        )
-    )
-    combined = cut_lineage(combined)
-    (
-        combined.repartition(PART, "respondent")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(table)
-    )
-    return spark.read.parquet(table).drop(PART)
+    _, parts = tables.append(LATEST_VALUES, by_month(fresh, LATEST_VALUES), PART)
+    if any(tables.pieces(LATEST_VALUES, part) > 1 for part in parts):
+        merged = quality.latest_generation_values(tables.read(LATEST_VALUES, parts))
+        tables.replace(LATEST_VALUES, by_month(merged, LATEST_VALUES), PART, parts)
+    tables.publish()
+    return tables.read(LATEST_VALUES).drop(PART)

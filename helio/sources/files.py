@@ -8,6 +8,7 @@ sort order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none when it does not exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, whole."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all; raises if it exists."""
+    folder, name = path.rsplit("/", 1)
+    waiting = f"{folder}/_{name}-{uuid.uuid4().hex[:12]}"
+    fs, p = _fs(spark, waiting)
+    stream = fs.create(p)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    _rename(spark, waiting, path)
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helio.plans.model import WarehouseModel
@@ -108,3 +109,33 @@ def test_replayed_report_batch_is_not_counted_twice(spark, sf001, tmp_path):
     maintain.apply_reports(spark, store, reports.filter(F.col("DATE") >= "2026-02-01"), 1)
     assert _bag(maintain.read_summary(spark, store, "weather_hourly")) == before
     assert before == _bag(WarehouseModel.from_raw(RawFeeds.load(spark, sf001)).weather_hourly)
+
+
+def test_a_report_batch_stopped_part_way_is_taken_in_whole_when_replayed(spark, sf001, tmp_path, monkeypatch):
+    from helio.sources.versions import TableSet
+
+    reports = RawFeeds.load(spark, sf001).weather_reports
+    store = str(tmp_path / "store")
+    early = F.col("DATE") < "2026-02-10"
+    maintain.apply_reports(spark, store, reports.filter(early), 0)
+
+    def stopped(self):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableSet, "publish", stopped)
+        with pytest.raises(OSError, match="stopped"):
+            maintain.apply_reports(spark, store, reports.filter(~early), 1)
+    maintain.apply_reports(spark, store, reports.filter(~early), 1)
+    got = _bag(maintain.read_summary(spark, store, "weather_hourly"))
+    assert got == _bag(WarehouseModel.from_raw(RawFeeds.load(spark, sf001)).weather_hourly)
+
+
+def test_months_in_many_pieces_are_joined_up_without_change(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintain, "MOST_PIECES", 2)
+    reports = RawFeeds.load(spark, sf001).weather_reports
+    store = str(tmp_path / "store")
+    for batch in range(4):
+        maintain.apply_reports(spark, store, reports.filter(F.pmod(F.hash("DATE"), F.lit(4)) == batch), batch)
+    got = _bag(maintain.read_summary(spark, store, "weather_hourly"))
+    assert got == _bag(WarehouseModel.from_raw(RawFeeds.load(spark, sf001)).weather_hourly)
