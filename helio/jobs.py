@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helio.operators import cleaning, quality, regression, rollups
+from helio.operators import cleaning, dimensions, generation, quality, regression, rollups
 from helio.plans import exports, reports, staging, warehouse
 from helio.plans.model import WarehouseModel
 from helio.session import scratch_dir
@@ -313,6 +313,39 @@ def station_hour_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.station_hour_coverage(m.weather_hourly, m.stations)
 
 
+def region_weather_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return rollups.region_weather_hourly(m.weather_hourly, m.stations)
+
+
+def generation_sun_alignment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return generation.generation_sun_alignment(m.solar, m.sun)
+
+
+def daily_generation_outliers(spark: SparkSession, raw_dir: str, factor: float = 3.0) -> DataFrame:
+    return generation.daily_generation_outliers(model(spark, raw_dir).solar, factor)
+
+
+def restated_daily_generation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = WarehouseModel.from_raw(feeds(spark, raw_dir))
+    return generation.restated_daily_generation(m.generation_records, m.feeds.grid_regions)
+
+
+def year_over_year_generation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generation.year_over_year_generation(restated_daily_generation(spark, raw_dir))
+
+
+def nearest_weather_station(spark: SparkSession, raw_dir: str) -> DataFrame:
+    f = feeds(spark, raw_dir)
+    return dimensions.nearest_weather_station(f.grid_regions, f.weather_stations)
+
+
+def refetch_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return quality.refetch_plan(m.solar, m.weather_hourly, m.sun, m.regions, m.stations)
+
+
 def approx_feed_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.approx_feed_coverage(model(spark, raw_dir).solar)
 
@@ -376,6 +409,15 @@ def export_correlation_documents(
     return exports.export(docs, _out(spark, out_dir, "export-correlation"))
 
 
+def export_dashboard_documents(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, start=None, end=None, zero_as_null: bool = True
+) -> DataFrame:
+    """Write one dashboard document per region as JSON lines; return the written documents."""
+    m = model(spark, raw_dir)
+    docs = exports.dashboard_documents(m.regions, m.daily, m.monthly, start, end, zero_as_null)
+    return exports.export(docs, _out(spark, out_dir, "export-dashboard"))
+
+
 def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw tables into a warehouse folder; return the seven tables' row counts."""
     return warehouse.build_warehouse(spark, feeds(spark, raw_dir), _out(spark, out_dir, "warehouse"))

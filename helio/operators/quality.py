@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helio.functions import exact_avg, exact_sum, parse_seconds, py_round
@@ -176,6 +176,49 @@ def missing_sun_days(sun: DataFrame, regions: DataFrame, start=None, end=None) -
     return days.join(sun.select("region", "date"), ["region", "date"], "left_anti")
 
 
+def _gaps(present: DataFrame, codes: DataFrame, low: Column, high: Column) -> DataFrame:
+    """Unbroken runs of missing numbers per code within [low, high]: code, first, last and missing.
+
+    ``present`` holds (code, n).  A gap lies between neighbours that are more than one
+    apart, so the missing numbers themselves are never listed.
+    """
+    codes = codes.toDF("code").distinct()
+    edges = codes.select("code", F.explode(F.array(low - 1, high + 1)).alias("n"))
+    known = present.join(codes, "code", "left_semi").select("code", "n").unionByName(edges).filter(F.col("n").isNotNull()).distinct()
+    following = F.lead("n").over(Window.partitionBy("code").orderBy("n"))
+    return (
+        known.withColumn("following", following)
+        .filter(F.col("following") > F.col("n") + 1)
+        .select("code", (F.col("n") + 1).alias("first"), (F.col("following") - 1).alias("last"))
+        .withColumn("missing", (F.col("last") - F.col("first") + 1).cast("long"))
+    )
+
+
+def refetch_plan(solar: DataFrame, hourly: DataFrame, sun: DataFrame, regions: DataFrame, stations: DataFrame) -> DataFrame:
+    """The ranges to request again from each feed, one row per unbroken gap.
+
+    Generation and weather gaps are counted in hours, sun-time gaps in dates.  Each
+    feed is judged from its own first to its own last hour or date.
+    """
+
+    def plan(feed: str, rows: DataFrame, code: str, time: str, codes: DataFrame, per_day: int) -> DataFrame:
+        number = F.unix_date(F.col(time).cast("date")) * per_day + (F.hour(time) if per_day == 24 else 0)
+        present = rows.select(F.col(code).alias("code"), number.alias("n")).distinct()
+        gaps = _gaps(present, codes, present.select(F.min("n")).scalar(), present.select(F.max("n")).scalar())
+        hours = 24 // per_day
+
+        def clock(n: str) -> Column:
+            return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col(n) * hours)
+
+        return gaps.select(F.lit(feed).alias("feed"), "code", clock("first").alias("first"), clock("last").alias("last"), "missing")
+
+    return (
+        plan("generation", solar, "region", "period", regions.select("code"), 24)
+        .unionByName(plan("sun", sun, "region", "date", regions.select("code"), 1))
+        .unionByName(plan("weather", hourly, "station_code", "hour", stations.select("station_code"), 24))
+    )
+
+
 # --- feed profiles ------------------------------------------------------------------
 
 

@@ -92,6 +92,15 @@ def region_weather(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def region_weather_hourly(hourly: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every measure of each region and hour, averaged over its stations; also for hours without generation."""
+    return (
+        hourly.join(stations.select("station_code", "region"), "station_code")
+        .groupBy("region", "hour")
+        .agg(*[exact_avg(m).alias(m) for m in (*WEATHER_MEAN_MEASURES[:5], "precipitation", *WEATHER_MEAN_MEASURES[5:])])
+    )
+
+
 def align_solar_weather(solar: DataFrame, regional: DataFrame) -> DataFrame:
     """Each solar row with its region's weather in the same hour, or NULLs.
 

@@ -146,8 +146,12 @@ def filter_months(monthly: DataFrame, region: str | None = None, start=None, end
     return filter_days(monthly, region, start, end, column="month")
 
 
-def solar_monthly(monthly: DataFrame, region: str | None = None, start=None, end=None) -> DataFrame:
-    """Monthly generation report: totals, daily mean, peak, temperature, day length and day count."""
+def solar_monthly(monthly: DataFrame, region: str | None = None, start=None, end=None, zero_as_null: bool = True) -> DataFrame:
+    """Monthly generation report: totals, daily mean, peak, temperature, day length and day count.
+
+    A temperature or day length of exactly 0 counts as not known, unless ``zero_as_null`` is false.
+    """
+    reading = round_or_null if zero_as_null else py_round
     return (
         filter_months(monthly, region, start, end)
         .select(
@@ -157,8 +161,8 @@ def solar_monthly(monthly: DataFrame, region: str | None = None, start=None, end
             py_round("total_mwh", 1).alias("total_mwh"),
             py_round("avg_daily_mwh", 1).alias("avg_daily_mwh"),
             py_round("peak_mwh", 1).alias("peak_mwh"),
-            round_or_null("avg_temperature", 1).alias("avg_temperature"),
-            round_or_null(F.col("avg_day_length_seconds") / F.lit(3600.0), 2).alias("avg_day_length_hours"),
+            reading("avg_temperature", 1).alias("avg_temperature"),
+            reading(F.col("avg_day_length_seconds") / F.lit(3600.0), 2).alias("avg_day_length_hours"),
             "days_in_month",
         )
         .orderBy("region", "month")

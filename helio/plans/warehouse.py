@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from helio.functions import date_of, month_of
 from helio.operators import cleaning, quality, rollups
+from helio.operators.dimensions import load_regions, load_weather_stations, region_codes
 from helio.plans.model import WarehouseModel, as_date
 from helio.schemas import DAILY_COLUMNS, WAREHOUSE_TABLES
+from helio.sources import csv_feeds
 from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.raw import RawFeeds
 from helio.sources.versions import TableSet
@@ -131,24 +133,53 @@ def daily_from_base(solar: DataFrame, hourly: DataFrame, stations: DataFrame, su
 
 
 def build_warehouse(spark: SparkSession, feeds: RawFeeds, wh_dir: str) -> DataFrame:
-    """Load the raw feeds into the seven warehouse tables and return their row counts.
+    """Load the raw feeds into the seven warehouse tables and return their row counts."""
+    model = WarehouseModel.from_raw(feeds)
+    solar = cleaning.clean_solar_records(model.generation_records, feeds.grid_regions, keep_page_id=True)
+    pages = feeds.generation_pages.select("page_id").distinct()
+    return _load(spark, wh_dir, feeds.grid_regions, feeds.weather_stations, solar, model.weather_hourly, model.sun, pages)
+
+
+def load_from_staged_files(
+    spark: SparkSession, grid_regions: DataFrame, weather_stations: DataFrame,
+    generation_dir: str, weather_dir: str, sun_dir: str, wh_dir: str,
+) -> DataFrame:
+    """Load the warehouse from staged CSV files and the two dimensions; return the row counts.
+
+    The files don't say which pages their rows came from, so pages merged into such a
+    warehouse later must be ones that were not staged.
+    """
+    staged = csv_feeds.read_solar_csv(spark, generation_dir).filter((F.col("fueltype") == cleaning.SOLAR_FUEL) & F.col("value").isNotNull())
+    solar = staged.join(region_codes(grid_regions), F.col("respondent") == F.col("code"), "left_semi").select(
+        F.col("respondent").alias("region"), "period", F.col("value").alias("value_mwh"), F.lit(None).cast("long").alias("page_id")
+    )
+    hourly = rollups.weather_hourly(cleaning.clean_weather(csv_feeds.read_weather_csv(spark, weather_dir)))
+    times = csv_feeds.read_sun_csv(spark, sun_dir)
+    replies = times.select("region", "date", F.lit("OK").alias("status"), F.struct("sunrise", "sunset", "day_length").alias("results"))
+    no_pages = spark.createDataFrame([], "page_id long")
+    return _load(spark, wh_dir, grid_regions, weather_stations, solar, hourly, cleaning.clean_sun_times(replies), no_pages)
+
+
+def _load(
+    spark: SparkSession, wh_dir: str, grid_regions: DataFrame, weather_stations: DataFrame,
+    solar: DataFrame, hourly: DataFrame, sun: DataFrame, pages: DataFrame,
+) -> DataFrame:
+    """Replace all tables of a warehouse and return their row counts.
 
     The base tables are written once, unpublished, and the constraint rules checked on
     them; on any violation they are removed again and the load raises.  Then the daily
     summary is built from the stored base tables, the monthly one from the stored daily
     table, and all are published together.
     """
-    model = WarehouseModel.from_raw(feeds)
-    solar = cleaning.clean_solar_records(model.generation_records, feeds.grid_regions, keep_page_id=True)
     tables = TableSet(spark, wh_dir)
     wh = StoredWarehouse(tables)
     try:
-        tables.replace("regions", model.regions)
-        tables.replace("weather_stations", model.stations)
-        for name, rows in (("solar_generation", solar), ("weather_hourly", model.weather_hourly), ("sunrise_sunset", model.sun)):
+        tables.replace("regions", load_regions(grid_regions))
+        tables.replace("weather_stations", load_weather_stations(weather_stations, grid_regions))
+        for name, rows in (("solar_generation", solar), ("weather_hourly", hourly), ("sunrise_sunset", sun)):
             tables.replace(name, by_month(rows, name), PART)
-        tables.replace(APPLIED_PAGES, feeds.generation_pages.select("page_id").distinct())
-        rules = quality.check_constraints(wh.regions, feeds.weather_stations, wh.solar, wh.weather_hourly, wh.sun)
+        tables.replace(APPLIED_PAGES, pages)
+        rules = quality.check_constraints(wh.regions, weather_stations, wh.solar, wh.weather_hourly, wh.sun)
         problems = rules.filter(F.col("violations") > 0).collect()
         if problems:
             detail = ", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in problems)
