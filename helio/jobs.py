@@ -28,15 +28,15 @@ DEFAULT_REGION = "QSV"
 DEFAULT_DAY = "2026-02-10"
 
 
-def model(spark: SparkSession, raw_dir: str, start=None, end=None) -> WarehouseModel | warehouse.StoredWarehouse:
-    """The warehouse tables, optionally cut to a date window.
+def model(spark: SparkSession, raw_dir: str, start=None, end=None, region: str | None = None) -> WarehouseModel | warehouse.StoredWarehouse:
+    """The warehouse tables, optionally cut to a date window and to what one region's reports need.
 
     ``raw_dir`` is a folder of raw tables, from which they are derived, or one that
     ``build_warehouse`` wrote, from which they are read.
     """
     if is_versioned(spark, raw_dir):
         return warehouse.StoredWarehouse(TableSet(spark, raw_dir), start, end)
-    return WarehouseModel.from_raw(RawFeeds.load(spark, raw_dir), start, end)
+    return WarehouseModel.from_raw(RawFeeds.load(spark, raw_dir), start, end, region)
 
 
 def feeds(spark: SparkSession, raw_dir: str) -> RawFeeds:
@@ -140,7 +140,7 @@ def monthly_generation_entry(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def overview_region(spark: SparkSession, raw_dir: str, region: str = DEFAULT_REGION, start=None, end=None):
-    return reports.overview(model(spark, raw_dir, start, end).daily, region, start, end)
+    return reports.overview(model(spark, raw_dir, start, end, region).daily, region, start, end)
 
 
 def overview_all(spark: SparkSession, raw_dir: str, start=None, end=None) -> DataFrame:
@@ -152,17 +152,17 @@ def overview_by_region(spark: SparkSession, raw_dir: str, start=None, end=None)
 
 
 def solar_daily(spark: SparkSession, raw_dir: str, region=None, start=None, end=None) -> DataFrame:
-    return reports.solar_daily(model(spark, raw_dir, start, end).daily, region, start, end)
+    return reports.solar_daily(model(spark, raw_dir, start, end, region).daily, region, start, end)
 
 
 def weather_daily(spark: SparkSession, raw_dir: str, region=None, start=None, end=None) -> DataFrame:
-    return reports.weather_daily(model(spark, raw_dir, start, end).daily, region, start, end)
+    return reports.weather_daily(model(spark, raw_dir, start, end, region).daily, region, start, end)
 
 
 def solar_hourly(spark: SparkSession, raw_dir: str, region: str = DEFAULT_REGION, date: str = DEFAULT_DAY):
     if date is None:
         raise ValueError("a date is required")
-    return reports.solar_hourly(model(spark, raw_dir, date, date).aligned, region, date)
+    return reports.solar_hourly(model(spark, raw_dir, date, date, region).aligned, region, date)
 
 
 def sun_markers(spark: SparkSession, raw_dir: str, region: str = DEFAULT_REGION, date: str = DEFAULT_DAY):

@@ -41,10 +41,12 @@ class WarehouseModel:
     feeds: RawFeeds
     first_date: dt.date | None = None
     last_date: dt.date | None = None
+    # Keep only this region's generation, stations and reports.
+    region: str | None = None
 
     @classmethod
-    def from_raw(cls, feeds: RawFeeds, first_date=None, last_date=None) -> WarehouseModel:
-        return cls(feeds, as_date(first_date), as_date(last_date))
+    def from_raw(cls, feeds: RawFeeds, first_date=None, last_date=None, region: str | None = None) -> WarehouseModel:
+        return cls(feeds, as_date(first_date), as_date(last_date), region)
 
     # --- dimensions -------------------------------------------------------
     @cached_property
@@ -53,13 +55,16 @@ class WarehouseModel:
 
     @cached_property
     def stations(self) -> DataFrame:
-        return load_weather_stations(self.feeds.weather_stations, self.feeds.grid_regions)
+        stations = load_weather_stations(self.feeds.weather_stations, self.feeds.grid_regions)
+        return stations if self.region is None else stations.filter(F.col("region") == self.region)
 
     # --- base facts -------------------------------------------------------
     @cached_property
     def generation_records(self) -> DataFrame:
         """Flattened raw-text generation records inside the date window."""
         flat = flatten_generation_pages(self.feeds.generation_pages, SOLAR_FIELDS)
+        if self.region is not None:
+            flat = flat.filter(F.col("respondent") == self.region)
         if self.first_date is not None:
             flat = flat.filter(F.col("period_text") >= F.lit(self.first_date.isoformat()))
         if self.last_date is not None:
@@ -74,6 +79,8 @@ class WarehouseModel:
     @cached_property
     def clean_weather(self) -> DataFrame:
         reports = cleaning.reports_between(self.feeds.weather_reports, self.first_date, self.last_date)
+        if self.region is not None:
+            reports = reports.join(self.stations.select(F.col("station_code").alias("STATION")), "STATION", "left_semi")
         return cleaning.clean_weather(reports)
 
     @cached_property

@@ -100,3 +100,16 @@ def test_date_windows_do_not_change_daily_values(spark, sf001):
     full = jobs.solar_daily(spark, sf001).filter(F.col("date").between("2026-02-01", "2026-02-07"))
     windowed = jobs.solar_daily(spark, sf001, start="2026-02-01", end="2026-02-07")
     assert _bag(windowed) == _bag(full)
+
+
+def test_one_region_reports_keep_only_its_stations_before_aggregating(spark, sf001):
+    from helio import jobs
+    from helio.plans import reports
+
+    plan = jobs.solar_hourly(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    aggregate = next(i for i, line in enumerate(plan) if "Aggregate [station_code" in line)
+    stations = next(i for i, line in enumerate(plan) if "Join LeftSemi, (STATION#" in line)
+    # A plan prints inputs below what uses them.
+    assert aggregate < stations
+    every = reports.overview(jobs.model(spark, sf001).daily, jobs.DEFAULT_REGION)
+    assert jobs.overview_region(spark, sf001).collect() == every.collect()
