@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from helio.operators import cleaning, dimensions, generation, quality, regression, rollups
 from helio.plans import exports, reports, staging, warehouse
 from helio.plans.model import WarehouseModel
-from helio.session import scratch_dir
+from helio.session import cut_lineage, scratch_dir
 from helio.sources.pages import read_generation_pages as _read_pages
 from helio.sources.raw import RawFeeds
 from helio.sources.sun import read_sun_responses as _read_sun
@@ -201,7 +201,8 @@ def solar_comparison_long(spark: SparkSession, raw_dir: str, start=None, end=Non
 
 
 def comparison_summary(spark: SparkSession, raw_dir: str, start=None, end=None) -> DataFrame:
-    return reports.comparison_summary(_monthly(spark, raw_dir, start, end), start, end)
+    # The report looks at the months from several sides; they are computed once.
+    return reports.comparison_summary(cut_lineage(_monthly(spark, raw_dir, start, end)), start, end)
 
 
 def daylight(spark: SparkSession, raw_dir: str, region=None, start=None, end=None) -> DataFrame:
@@ -279,7 +280,9 @@ def missing_sun_days(spark: SparkSession, raw_dir: str, start=None, end=None) ->
 
 def missing_generation_hours(spark: SparkSession, raw_dir: str, start=None, end=None) -> DataFrame:
     m = model(spark, raw_dir)
-    return quality.missing_generation_hours(m.solar, m.regions, start, end)
+    # Read the feed once; its bounds and its gaps both come from the distinct hours.
+    hours = cut_lineage(m.solar.select("region", "period").distinct())
+    return quality.missing_generation_hours(hours, m.regions, start, end)
 
 
 def generation_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -336,6 +339,13 @@ def year_over_year_generation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return generation.year_over_year_generation(restated_daily_generation(spark, raw_dir))
 
 
+def expected_generation(spark: SparkSession, raw_dir: str, cutoff: str = "2026-02-12") -> DataFrame:
+    day = dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
+    m = WarehouseModel.from_raw(feeds(spark, raw_dir), day - dt.timedelta(days=generation.BASELINE_DAYS))
+    restated = generation.restated_daily_generation(m.generation_records, m.feeds.grid_regions)
+    return generation.expected_generation(m.daily, restated, day)
+
+
 def nearest_weather_station(spark: SparkSession, raw_dir: str) -> DataFrame:
     f = feeds(spark, raw_dir)
     return dimensions.nearest_weather_station(f.grid_regions, f.weather_stations)

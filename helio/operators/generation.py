@@ -1,7 +1,11 @@
-"""Daily generation beyond the summaries: current values only, year over year, outliers, daylight hours."""
+"""Daily generation beyond the summaries: current values only, year over year, outliers, daylight hours, expected values."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from helio.functions import date_of, exact_sum, hour_of, month_of, parse_hour, p
 from helio.operators.cleaning import SOLAR_FUEL
 from helio.operators.dimensions import region_codes
 from helio.operators.rollups import daily_sun
+from helio.schemas import WEATHER_METRICS
+from helio.session import cut_lineage
 
 BASELINE_DAYS = 28
 
@@ -111,3 +117,41 @@ def generation_sun_alignment(solar: DataFrame, sun: DataFrame) -> DataFrame:
     )
     rows = hours.select("region", "date", hour_of("sunrise").alias("sunrise_hour"), hour_of("sunset").alias("sunset_hour"), "first_hour", "last_hour")
     return rows.withColumn("clocks_disagree", (F.col("first_hour") < F.col("sunrise_hour")) | (F.col("last_hour") > F.col("sunset_hour")))
+
+
+def expected_generation(daily: DataFrame, restated: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Each region-day's generation from ``cutoff`` on, next to what its weather and day length let expect.
+
+    Tells poor weather from poor output.  ``daily`` are daily summary rows, ``restated``
+    is :func:`restated_daily_generation`'s output; days lacking a weather average, the day
+    length or a current generation value are left out.  One linear model for all regions
+    learns from the 28 dates before the cutoff how far a day departs from its region's
+    mean, as a share of that mean, when weather and day length depart from theirs.
+    Regions without a day in those dates have no mean and give no rows.
+    """
+    causes = [*(f"avg_{m}" for m in WEATHER_METRICS), "day_length_seconds"]
+    first = cutoff - dt.timedelta(days=BASELINE_DAYS)
+    points = cut_lineage(
+        daily.join(restated.select("region", "date", F.col("restated_mwh").alias("actual_mwh")), ["region", "date"])
+        .select("region", "date", "actual_mwh", *causes)
+        .dropna()
+        .filter(F.col("date") >= F.lit(first))
+    )
+    before = points.filter(F.col("date") < F.lit(cutoff))
+    means = before.groupBy("region").agg(*[F.avg(c).alias(f"mean_{c}") for c in ("actual_mwh", *causes)])
+    departures = points.join(means, "region").select(
+        "region", "date", "actual_mwh", "mean_actual_mwh", *[(F.col(c) - F.col(f"mean_{c}")).alias(c) for c in causes]
+    )
+    shaped = VectorAssembler(inputCols=causes, outputCol="causes").transform(departures)
+    examples = shaped.filter((F.col("date") < F.lit(cutoff)) & (F.col("mean_actual_mwh") > 0)).withColumn(
+        "share", F.col("actual_mwh") / F.col("mean_actual_mwh") - 1
+    )
+    judged = shaped.filter(F.col("date") >= F.lit(cutoff))
+    if examples.isEmpty():
+        expected = judged.withColumn("expected_share", F.lit(0.0))
+    else:
+        # A little regularisation keeps the model calm when there are fewer days than causes.
+        line = LinearRegression(featuresCol="causes", labelCol="share", predictionCol="expected_share", solver="normal", regParam=0.001)
+        expected = line.fit(examples).transform(judged)
+    mwh = F.greatest(F.col("mean_actual_mwh") * (1 + F.col("expected_share")), F.lit(0.0))
+    return expected.select("region", "date", "actual_mwh", F.round(mwh, 3).alias("expected_mwh"))

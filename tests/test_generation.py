@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helio.operators import dimensions, generation, quality
 
@@ -80,3 +81,25 @@ def test_refetch_plan_lists_unbroken_gaps(spark):
         ("sun", "A", D(2026, 1, 2), D(2026, 1, 3), 2), ("sun", "B", D(2026, 1, 1), D(2026, 1, 3), 3),
         ("weather", "T", D(2026, 1, 1, 23), D(2026, 1, 2, 0), 2),
     ]
+
+
+def test_expected_generation_follows_the_weather_and_not_later_output(spark):
+    causes = "avg_temperature double, avg_humidity double, avg_wind_speed double, avg_visibility double, avg_pressure double, day_length_seconds int"
+    cutoff, daily, made = dt.date(2026, 1, 20), [], []
+    for region, size in (("A", 100.0), ("B", 5000.0)):
+        for d in range(1, 25):
+            humidity = 40.0 + 7 * d % 31
+            daily.append((region, dt.date(2026, 1, d), 10.0 + d % 5, humidity, 3.0, 16.0, 990.0 + d % 3, 36000 + 100 * d))
+            made.append((region, dt.date(2026, 1, d), size * (2 - humidity / 50)))
+    # C has no day before the cutoff, D no weather.
+    daily += [("C", dt.date(2026, 1, 21), 10.0, 50.0, 3.0, 16.0, 990.0, 36000), ("D", dt.date(2026, 1, 21), None, 50.0, 3.0, 16.0, 990.0, 36000)]
+    made += [("C", dt.date(2026, 1, 21), 1.0), ("D", dt.date(2026, 1, 19), 1.0), ("D", dt.date(2026, 1, 21), 1.0)]
+    summary = spark.createDataFrame(daily, f"region string, date date, {causes}")
+    restated = spark.createDataFrame(made, "region string, date date, restated_mwh double")
+    got = _rows(generation.expected_generation(summary, restated, cutoff), "region", "date")
+    assert [(r[0], r[1].day) for r in got] == [(region, d) for region in "AB" for d in range(20, 25)]
+    assert all(expected == pytest.approx(actual, rel=0.05) for _, _, actual, expected in got)
+    changed = restated.withColumn("restated_mwh", F.when(F.col("date") >= F.lit(cutoff), 7.0).otherwise(F.col("restated_mwh")))
+    again = _rows(generation.expected_generation(summary, changed, cutoff), "region", "date")
+    assert [r[3] for r in again] == [r[3] for r in got] and {r[2] for r in again} == {7.0}
+    assert generation.expected_generation(summary, restated, dt.date(2025, 1, 1)).count() == 0

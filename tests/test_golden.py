@@ -189,6 +189,25 @@ def test_table_counts_and_constraints(wh):
     assert checks.count() == 20 and checks.filter("violations > 0").count() == 0
 
 
+def test_every_constraint_finds_its_defect(spark):
+    day, noon = D(2024, 1, 1), dt.datetime(2024, 1, 1, 12)
+    regions = spark.createDataFrame([("A", "a"), ("A", "a"), (None, "a"), ("B" * 11, None), ("C", "c" * 101)], "code string, name string")
+    stations = spark.createDataFrame(
+        [("S", "A", "s", 1.0, 1.0), ("S", "A", "s", 1.0, 1.0), (None, "A", "s", 1.0, 1.0), ("T" * 21, "A", None, 1.0, 1.0),
+         ("U", "Z", "s" * 101, 1.0, None)],
+        "station_code string, region_code string, name string, latitude double, longitude double",
+    )
+    solar = spark.createDataFrame([("A", None, 1.0), ("A", noon, None), ("Z", noon, 1.0)], "region string, period timestamp_ntz, value_mwh double")
+    hourly = spark.createDataFrame([("S", None, "x"), ("S", noon, "x" * 11), ("V", noon, None)], "station_code string, hour timestamp_ntz, wind_direction string")
+    sun = spark.createDataFrame(
+        [("A", day, noon, None, 1), ("Z", day, noon, noon, 1)],
+        "region string, date date, sunrise timestamp_ntz, sunset timestamp_ntz, day_length_seconds int",
+    )
+    found = {(r["table"], r["rule"]): r["violations"] for r in quality.check_constraints(regions, stations, solar, hourly, sun).collect()}
+    twice = {("regions", "code_unique"), ("weather_stations", "station_code_unique")}
+    assert len(found) == 20 and found == {rule: 2 if rule in twice else 1 for rule in found}
+
+
 def test_rejected_rows_complete_the_solar_records(wh, spark):
     from helio.operators.cleaning import rejected_generation_rows
 
