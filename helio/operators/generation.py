@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helio.functions import date_of, exact_sum, hour_of, month_of, parse_hour, parse_number
@@ -130,28 +130,30 @@ def expected_generation(daily: DataFrame, restated: DataFrame, cutoff: dt.date)
     Regions without a day in those dates have no mean and give no rows.
     """
     causes = [*(f"avg_{m}" for m in WEATHER_METRICS), "day_length_seconds"]
-    first = cutoff - dt.timedelta(days=BASELINE_DAYS)
-    points = cut_lineage(
+    first, learned = cutoff - dt.timedelta(days=BASELINE_DAYS), F.col("date") < F.lit(cutoff)
+
+    def mean(column: str) -> Column:
+        # A region has one row a day, so its window stays small.
+        return F.avg(F.when(learned, F.col(column))).over(Window.partitionBy("region"))
+
+    points = (
         daily.join(restated.select("region", "date", F.col("restated_mwh").alias("actual_mwh")), ["region", "date"])
         .select("region", "date", "actual_mwh", *causes)
         .dropna()
         .filter(F.col("date") >= F.lit(first))
     )
-    before = points.filter(F.col("date") < F.lit(cutoff))
-    means = before.groupBy("region").agg(*[F.avg(c).alias(f"mean_{c}") for c in ("actual_mwh", *causes)])
-    departures = points.join(means, "region").select(
-        "region", "date", "actual_mwh", "mean_actual_mwh", *[(F.col(c) - F.col(f"mean_{c}")).alias(c) for c in causes]
-    )
-    shaped = VectorAssembler(inputCols=causes, outputCol="causes").transform(departures)
-    examples = shaped.filter((F.col("date") < F.lit(cutoff)) & (F.col("mean_actual_mwh") > 0)).withColumn(
-        "share", F.col("actual_mwh") / F.col("mean_actual_mwh") - 1
-    )
-    judged = shaped.filter(F.col("date") >= F.lit(cutoff))
+    departures = points.select(
+        "region", "date", "actual_mwh", mean("actual_mwh").alias("mean_mwh"), *[(F.col(c) - mean(c)).alias(c) for c in causes]
+    ).filter(F.col("mean_mwh").isNotNull())
+    # Learning and predicting both read these rows; they are computed once.
+    shaped = VectorAssembler(inputCols=causes, outputCol="causes").transform(cut_lineage(departures))
+    examples = shaped.filter(learned & (F.col("mean_mwh") > 0)).withColumn("share", F.col("actual_mwh") / F.col("mean_mwh") - 1)
+    judged = shaped.filter(~learned)
     if examples.isEmpty():
         expected = judged.withColumn("expected_share", F.lit(0.0))
     else:
         # A little regularisation keeps the model calm when there are fewer days than causes.
         line = LinearRegression(featuresCol="causes", labelCol="share", predictionCol="expected_share", solver="normal", regParam=0.001)
         expected = line.fit(examples).transform(judged)
-    mwh = F.greatest(F.col("mean_actual_mwh") * (1 + F.col("expected_share")), F.lit(0.0))
+    mwh = F.greatest(F.col("mean_mwh") * (1 + F.col("expected_share")), F.lit(0.0))
     return expected.select("region", "date", "actual_mwh", F.round(mwh, 3).alias("expected_mwh"))
