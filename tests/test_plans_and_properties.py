@@ -52,6 +52,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "REPORT_TYPE" not in scan and "LATITUDE" not in scan
 
 
+@pytest.mark.parametrize("name", ["comparison_summary", "missing_generation_hours"])
+def test_reports_with_several_views_of_the_feed_read_it_once(spark, sf001, name):
+    # The feed is read while its hours or months are stored; the report itself only reads those.
+    assert "generation_pages" not in _plan(getattr(jobs, name)(spark, sf001))
+
+
 def test_dimensions_are_broadcast(spark, sf001):
     plan = _plan(jobs.daily_summary(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
