@@ -24,10 +24,14 @@ DISCOUNT = 0.75
 # N-grams rarer than this share of a language's text are left out, so a model holds at most 1 / MIN_SHARE of them.
 MIN_SHARE = 1e-6
 # A text is rejected when its bits per character exceed the language's median by so many standard deviations
-# and guessing each symbol at random would do as well.
+# and by a share of that median.
 DEVIATIONS = 8.0
+MARGIN = 0.3
 # Short texts vary more: twice the variance at this many characters.
-SHORT_CHARS = 200
+SHORT_CHARS = 1500
+# Models explain new texts worse than those they learned from: at this many learned characters by as much again as
+# the median, and by less the more there are.
+FEW_CHARS = 1300
 # Confidence stops growing at this many characters.
 EVIDENCE_CHARS = 40
 TRAINING_CHARS = 1 << 22
@@ -196,9 +200,13 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = stored(rows.withColumn("bits", F.nanvl("bits", F.lit(None).cast("double"))), "languages")
     # Quantiles, unlike a mean, don't follow the few odd texts that should be rejected.
     middle, high = (F.percentile_approx("bits", share) for share in (0.5, 0.84))
-    usual = rows.where("learned and bits is not null").groupBy(F.col("language").alias("usual_language")).agg(middle.alias("usual"), (high - middle).alias("spread"))
-    guessing = F.lit(float(np.log2(max(learned[-1], 2))))
-    allowed = F.greatest(F.col("usual") + DEVIATIONS * F.col("spread") * F.sqrt(1 + SHORT_CHARS / F.col("chars")), guessing)
+    usual = (
+        rows.where("learned and bits is not null")
+        .groupBy(F.col("language").alias("usual_language"))
+        .agg(middle.alias("usual"), (high - middle).alias("spread"), F.sum("chars").alias("learned_chars"))
+    )
+    varied = DEVIATIONS * F.col("spread") * F.sqrt(1 + SHORT_CHARS / F.col("chars"))
+    allowed = F.col("usual") + F.greatest(varied, F.col("usual") * (MARGIN + F.sqrt(FEW_CHARS / F.col("learned_chars"))))
     return rows.join(F.broadcast(usual), rows["language"] == usual["usual_language"], "left").select(
         F.col("id").alias(id_col), "language", "score", F.col("bits").alias("bits_per_char"), F.coalesce(F.col("bits") <= allowed, F.lit(False)).alias("accepted")
     )
