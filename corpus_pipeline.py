@@ -8,7 +8,7 @@ the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helio.llm.language import identify_languages
@@ -19,15 +19,20 @@ from helio.llm.shared import stored
 from helio.llm.simhash import near_duplicates
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``decided_key``, which tells texts apart even if they share an id or have none; in order of id, missing ones last."""
+    return docs.withColumn("decided_key", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("digest")))
+
+
 def _with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Put ``decisions`` (column ``decided_id`` and one row per id) beside their documents; others go."""
-    return docs.join(decisions, docs["doc_id"].eqNullSafe(decisions["decided_id"])).drop("decided_id")
+    """Put ``decisions`` (column ``decided_key`` and one row per key) beside their documents; others go."""
+    return _with_keys(docs).join(decisions, "decided_key")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents unlike any language of the corpus and name the language of the others."""
-    found = identify_languages(docs).where("accepted")
-    decisions = found.groupBy(F.col("doc_id").alias("decided_id")).agg(F.min("language").alias("decided_lang"))
+    found = identify_languages(_with_keys(docs), id_col="decided_key").where("accepted")
+    decisions = found.groupBy("decided_key").agg(F.min("language").alias("decided_lang"))
     return _with_decisions(docs, decisions).withColumn("lang", F.col("decided_lang")).select(*docs.columns)
 
 
@@ -38,15 +43,15 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    keepers = near_duplicates(docs).where(F.equal_null("component_id", "doc_id")).select(F.col("doc_id").alias("decided_id")).distinct()
-    # Rows that repeat an id are copies too.
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return _with_decisions(docs, keepers).withColumn("decided_row", first).where("decided_row = 1").select(*docs.columns)
+    keepers = near_duplicates(_with_keys(docs), id_col="decided_key").where("component_id = decided_key").select("decided_key").distinct()
+    # Rows that repeat an id and its text are copies too.
+    row = F.min(F.struct(*docs.columns)).alias("decided_row")
+    return _with_decisions(docs, keepers).groupBy("decided_key").agg(row).select("decided_row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the target weight of its source asks for."""
-    decisions = mix(docs).where("repeats > 0").groupBy(F.col("doc_id").alias("decided_id")).agg(F.max("repeats").alias("decided_repeats"))
+    decisions = mix(_with_keys(docs), id_col="decided_key").where("repeats > 0").groupBy("decided_key").agg(F.max("repeats").alias("decided_repeats"))
     copies = F.explode(F.sequence(F.lit(1), "decided_repeats")).alias("decided_copy")
     return _with_decisions(docs, decisions).select(*docs.columns, copies).select(*docs.columns)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import corpus_pipeline
@@ -65,6 +66,27 @@ def test_best_fit_uses_room_before_opening():
     assert into[0] == into[1]
 
 
+def test_one_of_each_near_duplicate_group_stays_whatever_the_ids(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(random.Random(i).choices(words, k=60)) for i in range(12)]
+    rows = [(None, t, "a") for t in texts[:5]] + [(7, t, "b") for t in texts[5:9]] + [(i, t, "c") for i, t in enumerate(texts[9:], 20)]
+    # Copies with and without an id, and whole rows that repeat.
+    copies = [(None, texts[9], "a"), (30, texts[0], "c"), (31, texts[5], "c"), rows[1], rows[6], rows[10], (None, texts[2], "d")]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string, source string").repartition(5)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    want = [(30, texts[0], "c"), *rows[1:]]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
+
+
+def test_stages_decide_each_text_by_itself_whatever_the_ids(spark):
+    rng = random.Random(11)
+    known = [" ".join(rng.choices(["bana", "lumi", "tolu", "miba"], k=60)) for _ in range(40)]
+    unknown = "Жщцъ ыэюя " * 30
+    rows = [(i % 2 or None, t, "xx", "s") for i, t in enumerate(known)] + [(None, unknown, None, "s"), (1, unknown, None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r["text"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == sorted(known)
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     docs = odd_documents(spark).drop("component_id", "id")
     for _, stage in corpus_pipeline.STAGES[:-1]:
