@@ -3,8 +3,9 @@
 Variable-capacity best fit: pieces go, longest first, into the open sequence that
 they fill best; when none fits, a new sequence of the least cost per word is
 opened; at the end every sequence shrinks to the smallest permitted length that
-holds its contents.  Every choice of the largest length to open is tried and the
-cheapest packing kept.  Shards of documents are packed independently.
+holds its contents.  Every range of lengths to open is tried, so short pieces may
+share a longer sequence, and the cheapest packing kept.  Shards of documents are
+packed independently.
 """
 
 from __future__ import annotations
@@ -32,19 +33,27 @@ def sequence_cost(capacity: int) -> float:
     return FIXED + capacity + ATTENTION * capacity * capacity
 
 
+def opening_rules(sizes: Sequence[int]) -> list[tuple[int, ...]]:
+    """Distinct ways to open sequences: for a piece that needs ``sizes[i]``, the length to open is at place i.
+
+    Each way opens the least cost per word within a range of lengths; a piece above the range gets what it needs.
+    """
+    rules = []
+    for least in sizes:
+        for most in sizes[sizes.index(least) :]:
+            within = [[c for c in sizes if max(least, need) <= c <= most] or [max(least, need)] for need in sizes]
+            rules.append(tuple(min(choice, key=lambda c: (sequence_cost(c) / c, c)) for choice in within))
+    return list(dict.fromkeys(rules))
+
+
 def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> tuple[np.ndarray, np.ndarray]:
     """Pack ``lengths`` (descending, none above the largest capacity).
 
     Returns each piece's sequence number and each sequence's final capacity.
     """
-    sizes = sorted(capacities)
+    sizes = sorted(set(capacities))
     best = None
-    for most in sizes:
-        if len(lengths) and lengths[0] > most and most != sizes[-1]:
-            opened = [c for c in sizes]
-        else:
-            opened = [c for c in sizes if c <= most]
-        by_cost = sorted(opened, key=lambda c: (sequence_cost(c) / c, c))
+    for rule in opening_rules(sizes):
         room: list[tuple[int, int]] = []
         limit: list[int] = []
         into = np.empty(len(lengths), np.int64)
@@ -53,7 +62,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) ->
             if at < len(room):
                 left, number = room.pop(at)
             else:
-                left, number = next(c for c in by_cost if c >= length), len(limit)
+                left, number = rule[bisect_left(sizes, length)], len(limit)
                 limit.append(left)
             into[i] = number
             if left > length:

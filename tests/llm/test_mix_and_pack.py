@@ -66,6 +66,13 @@ def test_best_fit_uses_room_before_opening():
     assert into[0] == into[1]
 
 
+def test_short_pieces_share_longer_sequences_when_cheaper():
+    into, capacity = packing.best_fit([300] * 30)
+    assert capacity.tolist() == [1024] * 10 and set(Counter(into.tolist()).values()) == {3}
+    # Two of these fill a sequence of the smallest length.
+    assert packing.best_fit([256] * 30)[1].tolist() == [512] * 15
+
+
 def test_one_of_each_near_duplicate_group_stays_whatever_the_ids(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(random.Random(i).choices(words, k=60)) for i in range(12)]
