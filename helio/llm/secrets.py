@@ -75,17 +75,18 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parts = found.where(F.size("weak") > 0).dropDuplicates(["id", "digest"])
     key = [F.coalesce(F.col("id").cast("string"), F.lit("")).alias("part_of"), F.col("digest").alias("part_digest")]
     weak = parts.select(*key, "clear", F.explode("weak").alias("w")).where(~F.exists("clear", lambda c: (c["start"] < F.col("w.end")) & (F.col("w.start") < c["end"])))
-    weak = weak.select("part_of", "part_digest", "w", F.floor(F.col("w.start") / SCOPE).alias("cell"))
+    # A candidate lies in every cell from its start to its end.
+    weak = weak.select("part_of", "part_digest", "w", F.explode(F.sequence(F.floor(F.col("w.start") / SCOPE), F.floor(F.col("w.end") / SCOPE))).alias("cell"))
     others = parts.select(*key, F.explode(F.concat("clear", "weak")).alias("o"))
     # An interval reaches every cell that holds a position within the scope of it.
-    reach = F.sequence(F.floor(F.col("o.start") / SCOPE) - 2, F.floor(F.col("o.end") / SCOPE) + 1)
+    reach = F.sequence(F.floor(F.col("o.start") / SCOPE) - 1, F.floor(F.col("o.end") / SCOPE) + 1)
     others = others.select(F.col("part_of").alias("other_of"), F.col("part_digest").alias("other_digest"), "o", F.explode(reach).alias("other_cell"))
     completes = F.lit(False)
     for kind, by in COMPLETED_BY.items():
         completes = completes | ((F.col("w.kind") == kind) & F.col("o.kind").isin(*by))
     near = (F.col("o.start") - F.col("w.end") <= SCOPE) & (F.col("w.start") - F.col("o.end") <= SCOPE)
     same = (F.col("part_of") == F.col("other_of")) & (F.col("part_digest") == F.col("other_digest")) & (F.col("cell") == F.col("other_cell"))
-    linked = weak.join(others, same & near & completes, "left_semi").groupBy("part_of", "part_digest").agg(F.array_sort(F.collect_list("w")).alias("linked"))
+    linked = weak.join(others, same & near & completes, "left_semi").groupBy("part_of", "part_digest").agg(F.array_sort(F.collect_set("w")).alias("linked"))
     return found.join(linked, (F.coalesce(F.col("id").cast("string"), F.lit("")) == F.col("part_of")) & (F.col("digest") == F.col("part_digest")), "left").select(
         F.col("id").alias(id_col), "clear", F.coalesce("linked", F.array().cast(SPANS)).alias("linked")
     )
