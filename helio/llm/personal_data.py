@@ -375,5 +375,6 @@ def listed(spans: Column) -> Column:
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of the whole ``documents`` table: counts by kind, a digest of the plain spans, and all spans."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("plain", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("plain")), 256).alias("base_sha256"), listed(F.array_sort(F.concat("plain", "learned"))).alias("spans"))

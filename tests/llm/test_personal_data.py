@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from helio.llm import personal_data
-from helio.llm.personal_data import KINDS, LABELS, find_personal_data, learn, learned_spans, plain_spans, read_words
+from helio.llm.personal_data import KINDS, LABELS, documents_personal_data, find_personal_data, learn, learned_spans, plain_spans, read_words
 from tests.llm.rows import no_documents, odd_documents
 
 # All names, numbers and addresses here are made up for the test.
@@ -94,3 +95,15 @@ def test_odd_documents(spark, model):
     assert [(s["kind"], s["end"] - s["start"]) for s in row["learned"]] == [("phone", 11)]
     assert all(r["plain"] == [] and r["learned"] == [] for r in found if r["doc_id"] != 90)
     assert find_personal_data(no_documents(spark), model=model).collect() == []
+
+
+def test_whole_table_equals_the_plain_patterns(spark, sf001):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    found = documents_personal_data(spark, sf001).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        spans = simple_spans(texts[row["doc_id"]])
+        listed = [f"{KINDS[rank]}:{start}:{end}" for start, rank, end in spans]
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[1] == rank for s in spans) for rank in range(len(KINDS))]
+        assert set(listed) <= set(row["spans"].split(","))
