@@ -56,7 +56,8 @@ def py_round(x: Column | str, places: int) -> Column:
 
     The quotient ``f / s`` is the double nearest to the decimal result, which
     is what Python returns.  A negative input that rounds to zero keeps its
-    sign (``round(-0.04, 1)`` is ``-0.0``).  NULL stays NULL.
+    sign (``round(-0.04, 1)`` is ``-0.0``).  NULL stays NULL.  Numbers too large
+    to hold a fraction stay as they are.
     """
     v = _col(x)
     s = F.lit(float(10 ** places))
@@ -71,7 +72,8 @@ def py_round(x: Column | str, places: int) -> Column:
     up = (frac > half) | ((frac == half) & ((err > 0) | ((err == 0) & odd)))
     q = F.when(up, f + F.lit(1.0)).otherwise(f) / s
     # copysign: a zero result carries the sign of the input, like Python.
-    return F.when(q == 0, v * F.lit(0.0)).otherwise(q)
+    large = F.abs(v) >= F.lit(min(2.0**52, 2.0**62 / 10**places))
+    return F.when(large, v).when(q == 0, v * F.lit(0.0)).otherwise(q)
 
 
 def nonzero(x: Column | str) -> Column:
@@ -94,20 +96,24 @@ def round_half_up(x: Column | str) -> Column:
     return F.floor(_col(x) + F.lit(0.5)).cast("bigint")
 
 
-# Every mean and total adds up whole parts and billionths as separate 64-bit
-# integers, so it is exact for inputs with up to nine decimals.
+# Every mean and total adds up whole parts and billionths by themselves.  Whole numbers
+# stay exact in a double up to 2**53, so a total below 9 * 10**15 is exact for inputs
+# with up to nine decimals; a larger one is rounded like any double, and never overflows.
 EXACT_SCALE = 1_000_000_000
+_EXACT_BELOW = 2.0**53
 
 
 def _parts(x: Column) -> tuple[Column, Column]:
-    """The whole part of a double and its rest in billionths, both as longs."""
-    whole = x.cast("long")
-    return whole, F.rint((x - whole) * F.lit(float(EXACT_SCALE))).cast("long")
+    """The nearest whole number of a double, and the rest in billionths as a long."""
+    whole = F.rint(x)
+    # An infinite value has no rest.
+    return whole, F.rint(F.nanvl(x - whole, F.lit(0.0)) * F.lit(float(EXACT_SCALE))).cast("long")
 
 
-def _joined(whole: Column, rest: Column) -> Column:
-    """Summed parts as a double number of billionths, rounded once."""
-    return (whole.cast("decimal(20,0)") * F.lit(EXACT_SCALE).cast("decimal(10,0)") + rest.cast("decimal(20,0)")).cast("double")
+def _shared_out(whole: Column, rest: Column, n: Column) -> Column:
+    """Summed parts divided by ``n``, from the exact number of billionths where there is one."""
+    billionths = (whole.cast("decimal(20,0)") * F.lit(EXACT_SCALE).cast("decimal(10,0)") + rest.cast("decimal(20,0)")).cast("double")
+    return F.when(F.abs(whole) < _EXACT_BELOW, billionths / (n * F.lit(float(EXACT_SCALE)))).otherwise(whole / n)
 
 
 def exact_avg(x: Column | str) -> Column:
@@ -115,18 +121,18 @@ def exact_avg(x: Column | str) -> Column:
 
     A plain double sum depends on the order in which partial sums merge, so a
     mean that is exactly a rounding tie (27.15 from 27.1 and 27.2) could round
-    either way from one run to the next.  Integer sums do not, and they are
-    divided once.  Inputs count to nine decimals.
+    either way from one run to the next.  Sums of whole numbers do not, and they
+    are divided once.  Inputs count to nine decimals.
     """
     v = _col(x)
     whole, rest = _parts(v)
-    return F.when(F.count(v) > 0, _joined(F.sum(whole), F.sum(rest)) / (F.count(v) * F.lit(float(EXACT_SCALE))))
+    return F.when(F.count(v) > 0, _shared_out(F.sum(whole), F.sum(rest), F.count(v)))
 
 
 def exact_sum(x: Column | str) -> Column:
     """Sum of the non-NULL values, exact and order-independent like :func:`exact_avg` (NULL when none)."""
     whole, rest = _parts(_col(x))
-    return _joined(F.sum(whole), F.sum(rest)) / F.lit(float(EXACT_SCALE))
+    return _shared_out(F.sum(whole), F.sum(rest), F.lit(1))
 
 
 # --- mergeable state of an exact mean or sum -------------------------------------
@@ -140,11 +146,10 @@ def exact_state(x: Column | str, prefix: str) -> list[Column]:
     """Aggregates giving the mergeable state of the non-NULL values of ``x``."""
     v = _col(x)
     whole, rest = _parts(v)
-    none = F.lit(0).cast("long")
     return [
         F.count(v).alias(f"{prefix}_n"),
-        F.coalesce(F.sum(whole), none).alias(f"{prefix}_s"),
-        F.coalesce(F.sum(rest), none).alias(f"{prefix}_d"),
+        F.coalesce(F.sum(whole), F.lit(0.0)).alias(f"{prefix}_s"),
+        F.coalesce(F.sum(rest), F.lit(0).cast("long")).alias(f"{prefix}_d"),
     ]
 
 
@@ -156,9 +161,9 @@ def merge_exact_state(prefix: str) -> list[Column]:
 def state_mean(prefix: str) -> Column:
     """The mean a state stands for; NULL when it holds no value."""
     n = F.col(f"{prefix}_n")
-    return F.when(n > 0, _joined(F.col(f"{prefix}_s"), F.col(f"{prefix}_d")) / (n * F.lit(float(EXACT_SCALE))))
+    return F.when(n > 0, _shared_out(F.col(f"{prefix}_s"), F.col(f"{prefix}_d"), n))
 
 
 def state_sum(prefix: str) -> Column:
     """The sum a state stands for; NULL when it holds no value."""
-    return F.when(F.col(f"{prefix}_n") > 0, _joined(F.col(f"{prefix}_s"), F.col(f"{prefix}_d")) / F.lit(float(EXACT_SCALE)))
+    return F.when(F.col(f"{prefix}_n") > 0, _shared_out(F.col(f"{prefix}_s"), F.col(f"{prefix}_d"), F.lit(1)))

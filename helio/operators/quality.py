@@ -41,6 +41,49 @@ def _orphans(table: str, rule: str, df: DataFrame, key: str, parent: DataFrame,
     )
 
 
+def _all_rules(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table", "rule", F.col("violations").cast("bigint"))
+
+
+def check_facts(regions: DataFrame, stations: DataFrame, solar: DataFrame, hourly: DataFrame, sun: DataFrame) -> DataFrame:
+    """Violations of the fact tables' rules, one row per (table, rule).
+
+    The facts may be all rows or only those about to be added: each rule judges a row by
+    itself or against the keys of ``regions`` (code) and ``stations`` (station_code).
+    """
+    return _all_rules([
+        _rules(
+            "solar_generation",
+            solar,
+            {"period_not_null": F.col("period").isNull(), "value_not_null": F.col("value_mwh").isNull()},
+        ),
+        _orphans("solar_generation", "region_exists", solar, "region", regions, "code"),
+        _rules(
+            "weather_hourly",
+            hourly,
+            {
+                "hour_not_null": F.col("hour").isNull(),
+                "wind_direction_length": F.length("wind_direction") > 10,
+            },
+        ),
+        _orphans("weather_hourly", "station_exists", hourly, "station_code", stations, "station_code"),
+        _rules(
+            "sunrise_sunset",
+            sun,
+            {
+                "values_not_null": F.col("date").isNull()
+                | F.col("sunrise").isNull()
+                | F.col("sunset").isNull()
+                | F.col("day_length_seconds").isNull()
+            },
+        ),
+        _orphans("sunrise_sunset", "region_exists", sun, "region", regions, "code"),
+    ])
+
+
 def check_constraints(
     regions: DataFrame,
     raw_stations: DataFrame,
@@ -53,7 +96,7 @@ def check_constraints(
     One row per (table, rule), zeros included.  ``regions`` has code and
     name; ``raw_stations`` is the station list as given.
     """
-    parts = [
+    dimensions = _all_rules([
         _rules(
             "regions",
             regions,
@@ -78,37 +121,8 @@ def check_constraints(
         ),
         _duplicates("weather_stations", "station_code_unique", raw_stations, "station_code"),
         _orphans("weather_stations", "region_exists", raw_stations, "region_code", regions, "code"),
-        _rules(
-            "solar_generation",
-            solar,
-            {"period_not_null": F.col("period").isNull(), "value_not_null": F.col("value_mwh").isNull()},
-        ),
-        _orphans("solar_generation", "region_exists", solar, "region", regions, "code"),
-        _rules(
-            "weather_hourly",
-            hourly,
-            {
-                "hour_not_null": F.col("hour").isNull(),
-                "wind_direction_length": F.length("wind_direction") > 10,
-            },
-        ),
-        _orphans("weather_hourly", "station_exists", hourly, "station_code", raw_stations, "station_code"),
-        _rules(
-            "sunrise_sunset",
-            sun,
-            {
-                "values_not_null": F.col("date").isNull()
-                | F.col("sunrise").isNull()
-                | F.col("sunset").isNull()
-                | F.col("day_length_seconds").isNull()
-            },
-        ),
-        _orphans("sunrise_sunset", "region_exists", sun, "region", regions, "code"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table", "rule", F.col("violations").cast("bigint"))
+    ])
+    return dimensions.unionByName(check_facts(regions, raw_stations, solar, hourly, sun))
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

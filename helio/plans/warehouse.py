@@ -1,8 +1,9 @@
-"""The stored warehouse: full load, summary refresh and incremental merge of late pages.
+"""The stored warehouse: full load, summary refresh, merges of late feeds and withdrawal of faulty requests.
 
-The seven tables and the ids of the generation pages already loaded are kept in one
-folder whose changes are published together (:mod:`helio.sources.versions`), so a load
-or merge that stops part-way changes nothing and can run again.  Facts and summaries
+The seven tables are kept in one folder together with what merges need: the ids of the
+generation pages already loaded, and the state of every station-hour, into which later
+reports fold.  Changes of the folder are are published together (:mod:`helio.sources.versions`), so a load or
+merge that stops part-way changes nothing and can run again.  Facts and summaries
 are partitioned by month: a merge writes only the months it touches, and readers of a
 date range open no others.
 """
@@ -10,6 +11,8 @@ date range open no others.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,6 +31,8 @@ from helio.sources.versions import TableSet
 
 PART = "part_month"
 APPLIED_PAGES = "applied_pages"
+WEATHER_STATE = "weather_state"
+TOUCHED_DAYS = "touched_days"
 LATEST_VALUES = "latest_values"
 
 # Partitioned tables: the time column that decides the month, and the key that
@@ -35,15 +40,37 @@ LATEST_VALUES = "latest_values"
 _BY_MONTH = {
     "solar_generation": ("period", "region"),
     "weather_hourly": ("hour", "station_code"),
+    WEATHER_STATE: ("hour", "station_code"),
     "sunrise_sunset": ("date", "region"),
     "daily_summary": ("date", "region"),
     "monthly_summary": ("month", "region"),
     LATEST_VALUES: ("period", "respondent"),
 }
 
+# A month of station-hour states spread over more loads than this is written anew as one.
+MOST_PIECES = 24
+
 
 class ConstraintViolation(ValueError):
-    """Raised before any table is written when the warehouse rules are broken."""
+    """Raised before any table changes when the warehouse rules are broken."""
+
+
+def _refuse_violations(rules: DataFrame) -> None:
+    problems = rules.filter(F.col("violations") > 0).collect()
+    if problems:
+        detail = ", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in problems)
+        raise ConstraintViolation(f"warehouse rules broken, nothing written: {detail}")
+
+
+@contextmanager
+def _all_or_nothing(tables: TableSet) -> Iterator[None]:
+    """Publish the changes made inside, or remove them if anything fails."""
+    try:
+        yield
+        tables.publish()
+    except Exception:
+        tables.discard()
+        raise
 
 
 def by_month(df: DataFrame, name: str) -> DataFrame:
@@ -136,8 +163,9 @@ def build_warehouse(spark: SparkSession, feeds: RawFeeds, wh_dir: str) -> DataFr
     """Load the raw feeds into the seven warehouse tables and return their row counts."""
     model = WarehouseModel.from_raw(feeds)
     solar = cleaning.clean_solar_records(model.generation_records, feeds.grid_regions, keep_page_id=True)
-    pages = feeds.generation_pages.select("page_id").distinct()
-    return _load(spark, wh_dir, feeds.grid_regions, feeds.weather_stations, solar, model.weather_hourly, model.sun, pages)
+    pages = feeds.generation_pages.select("page_id", "request_id").distinct()
+    states = rollups.weather_state(model.clean_weather)
+    return _load(spark, wh_dir, feeds.grid_regions, feeds.weather_stations, solar, states, model.sun, pages)
 
 
 def load_from_staged_files(
@@ -153,16 +181,16 @@ def load_from_staged_files(
     solar = staged.join(region_codes(grid_regions), F.col("respondent") == F.col("code"), "left_semi").select(
         F.col("respondent").alias("region"), "period", F.col("value").alias("value_mwh"), F.lit(None).cast("long").alias("page_id")
     )
-    hourly = rollups.weather_hourly(cleaning.clean_weather(csv_feeds.read_weather_csv(spark, weather_dir)))
+    states = rollups.weather_state(cleaning.clean_weather(csv_feeds.read_weather_csv(spark, weather_dir)))
     times = csv_feeds.read_sun_csv(spark, sun_dir)
     replies = times.select("region", "date", F.lit("OK").alias("status"), F.struct("sunrise", "sunset", "day_length").alias("results"))
-    no_pages = spark.createDataFrame([], "page_id long")
-    return _load(spark, wh_dir, grid_regions, weather_stations, solar, hourly, cleaning.clean_sun_times(replies), no_pages)
+    no_pages = spark.createDataFrame([], "page_id long, request_id long")
+    return _load(spark, wh_dir, grid_regions, weather_stations, solar, states, cleaning.clean_sun_times(replies), no_pages)
 
 
 def _load(
     spark: SparkSession, wh_dir: str, grid_regions: DataFrame, weather_stations: DataFrame,
-    solar: DataFrame, hourly: DataFrame, sun: DataFrame, pages: DataFrame,
+    solar: DataFrame, states: DataFrame, sun: DataFrame, pages: DataFrame,
 ) -> DataFrame:
     """Replace all tables of a warehouse and return their row counts.
 
@@ -173,22 +201,16 @@ def _load(
     """
     tables = TableSet(spark, wh_dir)
     wh = StoredWarehouse(tables)
-    try:
+    with _all_or_nothing(tables):
         tables.replace("regions", load_regions(grid_regions))
         tables.replace("weather_stations", load_weather_stations(weather_stations, grid_regions))
-        for name, rows in (("solar_generation", solar), ("weather_hourly", hourly), ("sunrise_sunset", sun)):
+        for name, rows in (("solar_generation", solar), (WEATHER_STATE, states), ("sunrise_sunset", sun)):
             tables.replace(name, by_month(rows, name), PART)
+        hourly = rollups.finish_weather_state(tables.read(WEATHER_STATE))
+        tables.replace("weather_hourly", by_month(hourly, "weather_hourly"), PART)
         tables.replace(APPLIED_PAGES, pages)
-        rules = quality.check_constraints(wh.regions, weather_stations, wh.solar, wh.weather_hourly, wh.sun)
-        problems = rules.filter(F.col("violations") > 0).collect()
-        if problems:
-            detail = ", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in problems)
-            raise ConstraintViolation(f"warehouse rules broken, nothing written: {detail}")
+        _refuse_violations(quality.check_constraints(wh.regions, weather_stations, wh.solar, wh.weather_hourly, wh.sun))
         _rebuild_summaries(tables)
-        tables.publish()
-    except Exception:
-        tables.discard()
-        raise
     return wh.counts()
 
 
@@ -202,8 +224,8 @@ def _rebuild_summaries(tables: TableSet) -> None:
 def refresh_summaries(spark: SparkSession, wh_dir: str) -> DataFrame:
     """Rebuild the daily summary from the stored base tables, then the monthly one from it; return the monthly one."""
     tables = TableSet(spark, wh_dir)
-    _rebuild_summaries(tables)
-    tables.publish()
+    with _all_or_nothing(tables):
+        _rebuild_summaries(tables)
     return StoredWarehouse(tables).monthly
 
 
@@ -223,35 +245,116 @@ def replace_days(tables: TableSet, days: DataFrame, fresh: DataFrame, parts: lis
     tables.replace("monthly_summary", by_month(monthly, "monthly_summary"), PART, parts)
 
 
+def _refresh_touched(tables: TableSet, days: DataFrame, parts: list[str]) -> None:
+    """Compute the summaries of the region-days ``days`` again, all of which lie in the months ``parts``."""
+
+    def touched(name: str, time_col: str, keys: list[str]) -> DataFrame:
+        rows = tables.read(name, parts).drop(PART).withColumn("date", date_of(time_col))
+        return rows.join(days.select(*keys).distinct(), keys, "left_semi")
+
+    fresh = daily_from_base(
+        touched("solar_generation", "period", ["region", "date"]),
+        touched("weather_hourly", "hour", ["date"]).drop("date"),
+        tables.read("weather_stations"),
+        touched("sunrise_sunset", "date", ["region", "date"]),
+    )
+    replace_days(tables, days, fresh, parts)
+
+
+def _add_pages(tables: TableSet, pages: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the solar rows of pages not loaded before; return them and their months."""
+    new_pages = pages.join(tables.read(APPLIED_PAGES), "page_id", "left_anti")
+    new_ids, _ = tables.append(APPLIED_PAGES, new_pages.select("page_id", "request_id").distinct())
+    new_pages = pages.join(new_ids, "page_id", "left_semi")
+    solar = cleaning.clean_solar_records(flatten_generation_pages(new_pages, SOLAR_FIELDS), tables.read("regions"), keep_page_id=True)
+    return tables.append("solar_generation", by_month(solar, "solar_generation"), PART)
+
+
+def _add_reports(tables: TableSet, reports: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Fold reports into the states of their station-hours; return these hours as they now are, and their months."""
+    states = rollups.weather_state(cleaning.clean_weather(reports))
+    added, parts = tables.append(WEATHER_STATE, by_month(states, WEATHER_STATE), PART)
+    keys = ["station_code", "hour"]
+    fresh = rollups.finish_weather_state(rollups.merge_weather_state(tables.read(WEATHER_STATE, parts).join(added.select(*keys), keys, "left_semi")))
+    kept = tables.read("weather_hourly", parts).drop(PART).join(added.select(*keys), keys, "left_anti")
+    tables.replace("weather_hourly", by_month(kept.select(*fresh.columns).unionByName(fresh), "weather_hourly"), PART, parts)
+    scattered = [part for part in parts if tables.pieces(WEATHER_STATE, part) > MOST_PIECES]
+    if scattered:
+        whole = rollups.merge_weather_state(tables.read(WEATHER_STATE, scattered))
+        tables.replace(WEATHER_STATE, by_month(whole, WEATHER_STATE), PART, scattered)
+    return tables.read("weather_hourly", parts).join(added.select(*keys), keys, "left_semi"), parts
+
+
+def merge_late_feeds(
+    spark: SparkSession, wh_dir: str, pages: DataFrame | None = None, reports: DataFrame | None = None,
+    replies: DataFrame | None = None, load_id: str | None = None,
+) -> DataFrame:
+    """Merge late generation pages, station reports and sun-time replies into a stored warehouse.
+
+    Returns the stored daily summary, which like every other table equals that of a full
+    build over all input.  Only the station-hours, region-days and months that the input
+    touches are computed again.  The added rows are checked against the warehouse rules
+    first; a violation raises and changes nothing, and so does a merge that stops part-way.
+
+    Pages already loaded are skipped.  Reports and replies have no ids to know them by: name
+    the delivery with ``load_id``, and merging it again changes nothing.
+    """
+    tables = TableSet(spark, wh_dir)
+    wh = StoredWarehouse(tables)
+    delivery = f"merge:{load_id}"
+    if load_id is not None and delivery in tables.batches:
+        return wh.daily
+    with _all_or_nothing(tables):
+        none = {name: tables.read(name, []) for name in ("solar_generation", "weather_hourly", "sunrise_sunset")}
+        solar, solar_months = _add_pages(tables, pages) if pages is not None else (none["solar_generation"], [])
+        hourly, weather_months = _add_reports(tables, reports) if reports is not None else (none["weather_hourly"], [])
+        sun, sun_months = none["sunrise_sunset"], []
+        if replies is not None:
+            sun, sun_months = tables.append("sunrise_sunset", by_month(cleaning.clean_sun_times(replies), "sunrise_sunset"), PART)
+        _refuse_violations(quality.check_facts(wh.regions, wh.stations, solar, hourly, sun))
+        months = sorted({*solar_months, *weather_months, *sun_months})
+        if months:
+            days = (
+                solar.select("region", date_of("period").alias("date"))
+                .unionByName(hourly.join(wh.stations, "station_code").select("region", date_of("hour").alias("date")))
+                .unionByName(sun.select("region", "date"))
+                .distinct()
+            )
+            _refresh_touched(tables, days, months)
+        if load_id is not None:
+            tables.batches[delivery] = 1
+    return wh.daily
+
+
 def merge_generation_pages(spark: SparkSession, wh_dir: str, pages: DataFrame) -> DataFrame:
-    """Merge newly arrived generation pages into a stored warehouse; return the stored daily summary.
+    """Merge newly arrived generation pages alone, as :func:`merge_late_feeds` does."""
+    return merge_late_feeds(spark, wh_dir, pages=pages)
 
-    Pages already loaded are skipped.  The solar rows of the others are added, and the
-    region-days they touch and the months of those are computed again.  The result
-    equals a full build over all pages.  A merge that stops part-way changes nothing.
+
+def withdraw_generation_request(spark: SparkSession, wh_dir: str, request_id: int) -> DataFrame:
+    """Take all pages of a generation request back out of a stored warehouse; return the stored daily summary.
+
+    The tables are then as if the pages had never been loaded: records that other pages
+    delivered too stay, and region-days that only these pages covered go.  Only the
+    region-days and months of the pages' records are computed again.  A request that the
+    warehouse doesn't hold changes nothing.  Withdrawn pages can be merged again.
     """
     tables = TableSet(spark, wh_dir)
     wh = StoredWarehouse(tables)
-    new_pages = pages.join(tables.read(APPLIED_PAGES), "page_id", "left_anti")
-    new_ids, _ = tables.append(APPLIED_PAGES, new_pages.select("page_id").distinct())
-    new_pages = pages.join(new_ids, "page_id", "left_semi")
-    solar = cleaning.clean_solar_records(flatten_generation_pages(new_pages, SOLAR_FIELDS), wh.regions, keep_page_id=True)
-    added, parts = tables.append("solar_generation", by_month(solar, "solar_generation"), PART)
-    if parts:
-        days = added.select("region", date_of("period").alias("date")).distinct()
-
-        def touched(name: str, time_col: str, keys: list[str]) -> DataFrame:
-            rows = tables.read(name, parts).drop(PART).withColumn("date", date_of(time_col))
-            return rows.join(days.select(*keys).distinct(), keys, "left_semi")
-
-        fresh = daily_from_base(
-            touched("solar_generation", "period", ["region", "date"]),
-            touched("weather_hourly", "hour", ["date"]).drop("date"),
-            wh.stations,
-            touched("sunrise_sunset", "date", ["region", "date"]),
-        )
-        replace_days(tables, days, fresh, parts)
-    tables.publish()
+    applied = tables.read(APPLIED_PAGES)
+    withdrawn = applied.filter(F.col("request_id") == request_id).select("page_id")
+    if withdrawn.isEmpty():
+        return wh.daily
+    with _all_or_nothing(tables):
+        rows = tables.read("solar_generation").join(withdrawn, "page_id", "left_semi")
+        tables.replace(TOUCHED_DAYS, rows.select("region", date_of("period").alias("date"), PART).distinct())
+        days = tables.read(TOUCHED_DAYS)
+        parts = [f"{PART}={row[PART]}" for row in days.select(PART).distinct().collect()]
+        kept = tables.read("solar_generation", parts).drop(PART).join(withdrawn, "page_id", "left_anti")
+        tables.replace("solar_generation", by_month(kept.select("region", "period", "value_mwh", "page_id"), "solar_generation"), PART, parts)
+        tables.replace(APPLIED_PAGES, applied.filter(~F.equal_null("request_id", F.lit(request_id))))
+        if parts:
+            _refresh_touched(tables, days.select("region", "date"), parts)
     return wh.daily
 
 
@@ -268,9 +371,9 @@ def merge_latest_values(spark: SparkSession, root: str, records: DataFrame) -> D
     """
     tables = TableSet(spark, root)
     fresh = quality.latest_generation_values(records)
-    _, parts = tables.append(LATEST_VALUES, by_month(fresh, LATEST_VALUES), PART)
-    if any(tables.pieces(LATEST_VALUES, part) > 1 for part in parts):
-        merged = quality.latest_generation_values(tables.read(LATEST_VALUES, parts))
-        tables.replace(LATEST_VALUES, by_month(merged, LATEST_VALUES), PART, parts)
-    tables.publish()
+    with _all_or_nothing(tables):
+        _, parts = tables.append(LATEST_VALUES, by_month(fresh, LATEST_VALUES), PART)
+        if any(tables.pieces(LATEST_VALUES, part) > 1 for part in parts):
+            merged = quality.latest_generation_values(tables.read(LATEST_VALUES, parts))
+            tables.replace(LATEST_VALUES, by_month(merged, LATEST_VALUES), PART, parts)
     return tables.read(LATEST_VALUES).drop(PART)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     stream = fs.create(p)
     stream.write(bytearray(text, "utf-8"))
     stream.close()
-    if path_exists(spark, path):
-        raise FileExistsError(path)
-    _rename(spark, waiting, path)
+    # This rename refuses an existing target, so of two writers only one succeeds.
+    jvm = spark.sparkContext._jvm
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(p).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(p), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), no_options)
+    except Py4JJavaError as error:
+        fs.delete(p, False)
+        if path_exists(spark, path):
+            raise FileExistsError(path) from error
+        raise
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
