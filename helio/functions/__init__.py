@@ -16,6 +16,7 @@ from helio.functions.numbers import (
     state_sum,
 )
 from helio.functions.times import (
+    clock_seconds,
     date_of,
     hhmm,
     hhmm_hours,
@@ -31,6 +32,7 @@ from helio.functions.times import (
 
 __all__ = [
     "NUMBER_PATTERN",
+    "clock_seconds",
     "date_of",
     "exact_avg",
     "exact_state",

@@ -80,6 +80,12 @@ def date_of(ts: Column | str) -> Column:
     return _col(ts).cast("date")
 
 
+def clock_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970 to a clock reading, whatever the session zone."""
+    t = _col(ts)
+    return F.unix_date(t.cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def month_of(d: Column | str) -> Column:
     """First day of the calendar month of a date."""
     return F.trunc(_col(d), "month")

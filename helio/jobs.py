@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helio.operators import cleaning, dimensions, generation, quality, regression, rollups
+from helio.operators import cleaning, dimensions, generation, hours, moments, quality, regression, robust, rollups
 from helio.plans import exports, reports, staging, warehouse
 from helio.plans.model import WarehouseModel
 from helio.session import cut_lineage, scratch_dir
@@ -247,6 +247,49 @@ def correlation_matrix(spark: SparkSession, raw_dir: str, start=None, end=None)
     return regression.correlation_matrix(m.daily, m.regions, start, end)
 
 
+def _stored_summary(spark: SparkSession, summary: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write a small summary table and return it as stored."""
+    path = f"{_out(spark, out_dir, name)}/{name}"
+    summary.write.parquet(path)
+    return spark.read.schema(summary.schema).parquet(path)
+
+
+def trailing_year_correlations(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store what fits need to know of each month, and fit every twelve months in a row from that alone."""
+    stored = _stored_summary(spark, moments.monthly_moments(model(spark, raw_dir).daily), out_dir, "fit_moments")
+    return moments.trailing_fits(stored)
+
+
+def outlier_resistant_fits(spark: SparkSession, raw_dir: str, start=None, end=None) -> DataFrame:
+    m = model(spark, raw_dir, start, end)
+    return robust.outlier_resistant_fits(m.daily, m.regions, start, end)
+
+
+# --- hours at their current values ------------------------------------------------------
+
+
+def _current_generation(m: WarehouseModel) -> DataFrame:
+    return hours.current_generation(m.generation_records, m.feeds.grid_regions)
+
+
+def generation_clock_offset(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = WarehouseModel.from_raw(feeds(spark, raw_dir))
+    # The hours are summed and joined; the feed is read once for both.
+    return hours.generation_clock_offset(cut_lineage(_current_generation(m)), m.sun)
+
+
+def hourly_output_quantiles(spark: SparkSession, raw_dir: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+    """Store a sketch of every month's hourly output, and take quantiles over a range of months from those alone."""
+    m = WarehouseModel.from_raw(feeds(spark, raw_dir), *_month_window(start, end))
+    stored = _stored_summary(spark, hours.output_sketches(_current_generation(m)), out_dir, "output_sketches")
+    return hours.output_quantiles(stored, start, end)
+
+
+def cloud_cover_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = WarehouseModel.from_raw(feeds(spark, raw_dir))
+    return hours.cloud_cover_effect(cut_lineage(_current_generation(m)), m.feeds.weather_reports, m.stations)
+
+
 # --- quality ------------------------------------------------------------------------
 
 

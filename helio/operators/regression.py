@@ -63,6 +63,11 @@ def linear_fit(points: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
         F.min("y").alias("_y_min"),
         F.max("y").alias("_y_max"),
     )
+    return guarded_fit(stats, by)
+
+
+def guarded_fit(stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Round a fit's figures, and leave them out where the points can't carry a line."""
     ok = (F.col("count") > 2) & (F.col("x_min") < F.col("x_max")) & (F.col("_y_min") < F.col("_y_max"))
     return stats.select(
         *by,
@@ -147,12 +152,8 @@ def trendline(daily: DataFrame, metric: str, start=None, end=None) -> DataFrame:
     )
 
 
-def correlation_matrix(daily: DataFrame, regions: DataFrame, start=None, end=None) -> DataFrame:
-    """Every region's fit against each weather average and day length, in one aggregate.
-
-    The daily rows are unpivoted to (metric, x) pairs once and fitted per
-    (region, metric) in a single partial-then-final aggregation.
-    """
+def metric_points(daily: DataFrame, regions: DataFrame, start=None, end=None) -> tuple[DataFrame, DataFrame]:
+    """The points of every region and metric (region, metric, x, y), and the grid of region codes and metrics."""
     metrics = (*WEATHER_METRICS, DAY_LENGTH)
     base = daily
     if start is not None:
@@ -164,9 +165,18 @@ def correlation_matrix(daily: DataFrame, regions: DataFrame, start=None, end=Non
         F.col("total_mwh").alias("y"),
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), metric_x(m).alias("x")) for m in metrics])),
     ).filter(F.col("x").isNotNull())
-    fits = linear_fit(pairs, by=("region", "metric"))
     codes = regions.select(F.col("code").alias("region")).distinct()
-    grid = codes.select("region", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
+    return pairs, codes.select("region", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
+
+
+def correlation_matrix(daily: DataFrame, regions: DataFrame, start=None, end=None) -> DataFrame:
+    """Every region's fit against each weather average and day length, in one aggregate.
+
+    The daily rows are unpivoted to (metric, x) pairs once and fitted per
+    (region, metric) in a single partial-then-final aggregation.
+    """
+    pairs, grid = metric_points(daily, regions, start, end)
+    fits = linear_fit(pairs, by=("region", "metric"))
     return grid.join(fits, ["region", "metric"], "left").select(
         "region",
         "metric",

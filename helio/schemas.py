@@ -48,6 +48,9 @@ ALIGNED_MEASURES = ("temperature", "humidity", "wind_speed", "visibility", "pres
 # Metrics a weather regression may use, each naming a daily_summary average.
 WEATHER_METRICS = ("temperature", "humidity", "wind_speed", "visibility", "pressure")
 
+# Shifts in hours, first and last, among which a feed's clock offset is looked for.
+HOUR_OFFSETS = (-11, 12)
+
 # Result fields of a sun-time reply, in reply order.
 SUN_RESULT_FIELDS = (
     "sunrise",

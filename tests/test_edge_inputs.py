@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helio import jobs
-from helio.functions.numbers import exact_avg, exact_sum, parse_number
+from helio.functions.numbers import exact_avg, exact_sum, parse_number, py_round
 from helio.operators import cleaning, quality
 from helio.plans import reports
+from helio.plans.model import WarehouseModel
 from helio.sources.files import write_csv
+from tests.fixtures import edge_feeds
 
 
 def test_number_with_line_end_is_no_number(spark):
@@ -59,6 +61,26 @@ def test_sums_beyond_the_range_of_scaled_integers(spark):
     assert mean == 9_000_000_000.1
 
 
+def test_sums_and_means_of_numbers_of_any_size(spark):
+    texts = ["99999999999999999999", "9000000000000000000", "9000000000000000000", "1.5", "9" * 400]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t").alias("x"))
+    total, mean = rows.limit(4).select(exact_sum("x"), exact_avg("x")).first()
+    assert total == sum(map(float, texts[:4])) and mean == total / 4
+    assert rows.select(exact_sum("x")).first()[0] == float("inf")
+    assert rows.limit(1).select(py_round("x", 1), py_round("x", 4)).first() == (1e20, 1e20)
+
+
+def test_summaries_hold_a_reading_of_twenty_digits(spark):
+    feeds = edge_feeds(spark)
+    large = F.transform("data", lambda r: r.withField("value", F.when(r["value"].rlike("^[0-9]+$"), "99999999999999999999").otherwise(r["value"])))
+    model = WarehouseModel.from_raw(feeds.replace(generation_pages=feeds.generation_pages.withColumn("data", large)))
+    days = model.daily.collect()
+    assert len(days) == 5 and max(r["total_mwh"] for r in days) >= 1e20
+    assert max(r["avg_daily_mwh"] for r in model.monthly.collect()) >= 1e20
+    report = reports.solar_monthly(model.monthly).agg(F.max("total_mwh")).first()[0]
+    assert report == max(r["total_mwh"] for r in model.monthly.collect())
+
+
 def test_staging_stores_the_whole_profile(spark, sf001, scratch):
     jobs.stage_weather_feed(spark, sf001, out_dir=f"{scratch}/staged")
     stored = spark.read.parquet(f"{scratch}/staged/{jobs.SUMMARY_FOLDER}")
