@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from helio.functions import exact_avg, exact_sum, parse_seconds, py_round
 from helio.operators.cleaning import SOLAR_FUEL, has_hourly_data
 from helio.schemas import WAREHOUSE_TABLES
+from helio.session import cut_lineage
 
 
 def _rules(table: str, df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -180,8 +181,9 @@ def missing_generation_hours(solar: DataFrame, regions: DataFrame, start=None, e
 def missing_sun_days(sun: DataFrame, regions: DataFrame, start=None, end=None) -> DataFrame:
     """Each region code and date in [start, end] without a clean sun-time row.
 
-    The bounds default to the earliest and latest date among all sun rows.
+    The bounds default to the earliest and latest date among all sun rows, which are read once.
     """
+    sun = cut_lineage(sun.select("region", "date").distinct())
     lo = F.lit(start).cast("date") if start is not None else sun.select(F.min("date")).scalar()
     hi = F.lit(end).cast("date") if end is not None else sun.select(F.max("date")).scalar()
     codes = regions.select(F.col("code").alias("region")).distinct()
@@ -217,7 +219,8 @@ def refetch_plan(solar: DataFrame, hourly: DataFrame, sun: DataFrame, regions: D
 
     def plan(feed: str, rows: DataFrame, code: str, time: str, codes: DataFrame, per_day: int) -> DataFrame:
         number = F.unix_date(F.col(time).cast("date")) * per_day + (F.hour(time) if per_day == 24 else 0)
-        present = rows.select(F.col(code).alias("code"), number.alias("n")).distinct()
+        # The feed is read once; its bounds and its gaps both come from the distinct hours or dates.
+        present = cut_lineage(rows.select(F.col(code).alias("code"), number.alias("n")).distinct())
         gaps = _gaps(present, codes, present.select(F.min("n")).scalar(), present.select(F.max("n")).scalar())
         hours = 24 // per_day
 
@@ -240,17 +243,21 @@ def generation_profile(records: DataFrame) -> DataFrame:
     """Per respondent and name over SUN records: numeric count, sum and mean, and the feed's period span.
 
     ``first_period`` and ``last_period`` span every SUN record of every
-    respondent and are the same on each row.
+    respondent and are the same on each row.  They come from the respondents'
+    own spans, so the records are read once.
     """
     sun = records.filter(F.col("fueltype") == SOLAR_FUEL)
-    first = sun.select(F.min("period")).scalar()
-    last = sun.select(F.max("period")).scalar()
-    per_respondent = sun.groupBy("respondent", "respondent_name").agg(
-        F.count("value").alias("value_count"),
-        exact_sum("value").alias("value_sum"),
-        exact_avg("value").alias("value_mean"),
+    per_respondent = cut_lineage(
+        sun.groupBy("respondent", "respondent_name").agg(
+            F.count("value").alias("value_count"),
+            exact_sum("value").alias("value_sum"),
+            exact_avg("value").alias("value_mean"),
+            F.min("period").alias("first"),
+            F.max("period").alias("last"),
+        )
     )
-    return per_respondent.select("*", first.alias("first_period"), last.alias("last_period"))
+    first, last = per_respondent.select(F.min("first")).scalar(), per_respondent.select(F.max("last")).scalar()
+    return per_respondent.drop("first", "last").select("*", first.alias("first_period"), last.alias("last_period"))
 
 
 def weather_profile(reports: DataFrame) -> DataFrame:
@@ -339,7 +346,9 @@ def station_hour_coverage(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """
     dim = stations.select("region", "station_code")
     month = F.trunc(F.col("hour").cast("date"), "month")
-    reported = hourly.join(dim, "station_code", "left_semi").groupBy("station_code", month.alias("month")).agg(F.count(F.lit(1)).alias("found"))
+    found = hourly.join(dim, "station_code", "left_semi").groupBy("station_code", month.alias("month")).agg(F.count(F.lit(1)).alias("found"))
+    # Read the reports once; the months' bounds come from the same counts.
+    reported = cut_lineage(found)
     lo, hi = reported.select(F.min("month")).scalar(), reported.select(F.max("month")).scalar()
     all_months = dim.select("*", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     hours_in_month = (F.dayofmonth(F.last_day("month")) * 24).cast("bigint")

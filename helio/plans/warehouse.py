@@ -11,7 +11,7 @@ date range open no others.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,7 +24,7 @@ from helio.operators import cleaning, quality, rollups
 from helio.operators.dimensions import load_regions, load_weather_stations, region_codes
 from helio.plans.model import WarehouseModel, as_date
 from helio.schemas import DAILY_COLUMNS, WAREHOUSE_TABLES
-from helio.sources import csv_feeds
+from helio.sources import csv_feeds, saved_replies
 from helio.sources.pages import SOLAR_FIELDS, flatten_generation_pages
 from helio.sources.raw import RawFeeds
 from helio.sources.versions import TableSet
@@ -33,6 +33,7 @@ PART = "part_month"
 APPLIED_PAGES = "applied_pages"
 WEATHER_STATE = "weather_state"
 TOUCHED_DAYS = "touched_days"
+DAMAGED_FILES = "damaged_files"
 LATEST_VALUES = "latest_values"
 
 # Partitioned tables: the time column that decides the month, and the key that
@@ -159,13 +160,27 @@ def daily_from_base(solar: DataFrame, hourly: DataFrame, stations: DataFrame, su
 # --- full load ------------------------------------------------------------------------
 
 
-def build_warehouse(spark: SparkSession, feeds: RawFeeds, wh_dir: str) -> DataFrame:
-    """Load the raw feeds into the seven warehouse tables and return their row counts."""
+def build_warehouse(spark: SparkSession, feeds: RawFeeds, wh_dir: str, more: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Load the raw feeds into the seven warehouse tables and return their row counts.
+
+    ``more`` are further tables to store with them, by name.
+    """
     model = WarehouseModel.from_raw(feeds)
     solar = cleaning.clean_solar_records(model.generation_records, feeds.grid_regions, keep_page_id=True)
     pages = feeds.generation_pages.select("page_id", "request_id").distinct()
     states = rollups.weather_state(model.clean_weather)
-    return _load(spark, wh_dir, feeds.grid_regions, feeds.weather_stations, solar, states, model.sun, pages)
+    return _load(spark, wh_dir, feeds.grid_regions, feeds.weather_stations, solar, states, model.sun, pages, more)
+
+
+def load_from_saved_replies(spark: SparkSession, replies_dir: str, grid_regions: DataFrame, weather_stations: DataFrame, weather_reports: DataFrame, wh_dir: str) -> DataFrame:
+    """Load the warehouse with generation and sun times from saved reply files; return the row counts.
+
+    Damaged files add nothing; the stored table ``damaged_files`` names them.
+    """
+    pages, damaged_pages = saved_replies.read_generation_files(spark, replies_dir)
+    replies, damaged_replies = saved_replies.read_sun_files(spark, replies_dir)
+    feeds = RawFeeds(grid_regions, weather_stations, pages, weather_reports, replies)
+    return build_warehouse(spark, feeds, wh_dir, {DAMAGED_FILES: damaged_pages.union(damaged_replies)})
 
 
 def load_from_staged_files(
@@ -190,7 +205,7 @@ def load_from_staged_files(
 
 def _load(
     spark: SparkSession, wh_dir: str, grid_regions: DataFrame, weather_stations: DataFrame,
-    solar: DataFrame, states: DataFrame, sun: DataFrame, pages: DataFrame,
+    solar: DataFrame, states: DataFrame, sun: DataFrame, pages: DataFrame, more: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Replace all tables of a warehouse and return their row counts.
 
@@ -208,7 +223,8 @@ def _load(
             tables.replace(name, by_month(rows, name), PART)
         hourly = rollups.finish_weather_state(tables.read(WEATHER_STATE))
         tables.replace("weather_hourly", by_month(hourly, "weather_hourly"), PART)
-        tables.replace(APPLIED_PAGES, pages)
+        for name, rows in {APPLIED_PAGES: pages, **(more or {})}.items():
+            tables.replace(name, rows)
         _refuse_violations(quality.check_constraints(wh.regions, weather_stations, wh.solar, wh.weather_hourly, wh.sun))
         _rebuild_summaries(tables)
     return wh.counts()

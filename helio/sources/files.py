@@ -43,6 +43,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files matching ``pattern`` that hold nothing; Spark's own readers pass over them."""
+    fs, p = _fs(spark, pattern)
+    return [s.getPath().getName() for s in fs.globStatus(p) or [] if s.isFile() and s.getLen() == 0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small text file, whole."""
     fs, p = _fs(spark, path)

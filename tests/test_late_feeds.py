@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -102,3 +103,25 @@ def test_of_two_writers_of_a_version_one_succeeds(spark, tmp_path):
         publish_text(spark, f"{tmp_path}/v/1.json", "second")
     assert (tmp_path / "v" / "1.json").read_text() == "first"
     assert [n for n in os.listdir(tmp_path / "v") if not n.startswith(".")] == ["1.json"]
+
+
+def test_a_damaged_reply_file_loses_no_other(spark, tmp_path):
+    folder = tmp_path / "replies"
+    folder.mkdir()
+    record = {"period": "2026-01-01T12", "respondent": "CISO", "respondent-name": "California", "fueltype": "SUN", "type-name": "Solar", "value": "5", "value-units": "megawatthours"}
+    times = {"sunrise": "2026-01-01T14:51:30+00:00", "sunset": "2026-01-02T01:19:00+00:00", "day_length": 37650}
+    page = json.dumps({"response": {"total": "2", "data": [record, {**record, "value": None}]}}, indent=1)
+    sun = json.dumps([{"date": "2026-01-01", "status": "OK", "results": times}, {"date": "2026-01-02", "status": "UNKNOWN_ERROR", "results": None}], indent=1)
+    # Deliberately damaged: cut off after one good entry, empty, or no JSON at all.
+    files = {
+        "generation_1.json": page, "generation_2.json": page[: page.rindex("{") + 20], "generation_3.json": "", "generation_4.json": "<html>busy</html>",
+        "sun_CISO.json": sun, "sun_ERCO.json": sun[: sun.rindex("{") + 9],
+    }
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    feeds, wh_dir = edge_feeds(spark), str(tmp_path / "wh")
+    warehouse.load_from_saved_replies(spark, str(folder), feeds.grid_regions, feeds.weather_stations, feeds.weather_reports, wh_dir)
+    damaged = {r["file"] for r in warehouse.read_table(spark, wh_dir, warehouse.DAMAGED_FILES).collect()}
+    assert damaged == {"generation_2.json", "generation_3.json", "generation_4.json", "sun_ERCO.json"}
+    days = warehouse.read_table(spark, wh_dir, "daily_summary").collect()
+    assert [(r["region"], r["total_mwh"], r["day_length_seconds"]) for r in days] == [("CISO", 5.0, 37650)]

@@ -52,10 +52,14 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "REPORT_TYPE" not in scan and "LATITUDE" not in scan
 
 
-@pytest.mark.parametrize("name", ["comparison_summary", "missing_generation_hours"])
-def test_reports_with_several_views_of_the_feed_read_it_once(spark, sf001, name):
+@pytest.mark.parametrize(
+    "name",
+    ["comparison_summary", "missing_generation_hours", "generation_profile", "station_hour_coverage", "missing_sun_days", "refetch_plan"],
+)
+def test_reports_with_several_views_of_a_feed_read_it_once(spark, sf001, name):
     # The feed is read while its hours or months are stored; the report itself only reads those.
-    assert "generation_pages" not in _plan(getattr(jobs, name)(spark, sf001))
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert not [feed for feed in ("generation_pages", "weather_reports", "sun_replies") if feed in plan]
 
 
 def test_dimensions_are_broadcast(spark, sf001):
