@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helio.operators import cleaning, dimensions, generation, hours, moments, quality, regression, robust, rollups
+from helio.operators import cleaning, dimensions, estimates, generation, hours, moments, quality, regression, robust, rollups
 from helio.plans import exports, reports, staging, warehouse
 from helio.plans.model import WarehouseModel
 from helio.session import cut_lineage, scratch_dir
@@ -285,6 +285,17 @@ def hourly_output_quantiles(spark: SparkSession, raw_dir: str, start=None, end=N
     return hours.output_quantiles(stored, start, end)
 
 
+def complete_sun_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = WarehouseModel.from_raw(feeds(spark, raw_dir))
+    return estimates.complete_sun_times(cut_lineage(m.sun), m.feeds.grid_regions)
+
+
+def day_ahead_forecast(spark: SparkSession, raw_dir: str, cutoff: str = "2026-02-05") -> DataFrame:
+    day = dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
+    m = WarehouseModel.from_raw(feeds(spark, raw_dir), day - dt.timedelta(days=estimates.LEARNED_DAYS))
+    return estimates.day_ahead_forecast(cut_lineage(_current_generation(m)), day)
+
+
 def cloud_cover_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = WarehouseModel.from_raw(feeds(spark, raw_dir))
     return hours.cloud_cover_effect(cut_lineage(_current_generation(m)), m.feeds.weather_reports, m.stations)

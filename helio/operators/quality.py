@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from helio.functions import exact_avg, exact_sum, parse_seconds, py_round
 from helio.operators.cleaning import SOLAR_FUEL, has_hourly_data
-from helio.schemas import WAREHOUSE_TABLES
+from helio.schemas import DAILY_COLUMNS, WAREHOUSE_TABLES
 from helio.session import cut_lineage
 
 
@@ -335,6 +335,35 @@ def approx_feed_coverage(solar: DataFrame) -> DataFrame:
     )
 
 
+# Relative difference below which two loads' numbers count as equal.
+SAME_NUMBER = 1e-9
+
+
+def daily_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """What differs between two loads' daily summaries, one row per changed region-day.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; ``changed_columns`` names the
+    columns that differ in a changed row, in the summary's order.
+    """
+    keys, kinds = ["region", "date"], dict(current.dtypes)
+    before = previous.select(*keys, F.struct(*DAILY_COLUMNS).alias("old"))
+    rows = before.join(current.select(*keys, F.struct(*DAILY_COLUMNS).alias("new")), keys, "full")
+
+    def differs(name: str) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        same = F.equal_null(old, new)
+        if kinds[name] == "double":
+            same = same | F.coalesce(F.abs(old - new) < SAME_NUMBER * F.greatest(F.abs(old), F.abs(new)), F.lit(False))
+        return ~same
+
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    names = F.array_compact(F.array(*[F.when(both & differs(c), F.lit(c)) for c in DAILY_COLUMNS if c not in keys]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size("changed_columns") > 0, "changed")
+    return rows.withColumn("changed_columns", names).withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        *keys, "change", "changed_columns", F.col("old.total_mwh").alias("previous_mwh"), F.col("new.total_mwh").alias("current_mwh")
+    )
+
+
 def station_hour_coverage(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """Per known station and month: hours with a report, hours in the month, and their ratio.
 
