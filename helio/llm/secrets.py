@@ -25,6 +25,8 @@ KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "bare": BARE, "endpoint
 CLEAR = ("assign", "access", "hex")
 # Kinds that complete a weak candidate to a credential.
 COMPLETED_BY = {"bare": ("access", "endpoint"), "endpoint": ("access", "assign", "hex")}
+# Pieces of a text that are read together.
+BLOCK = 512
 # Characters within which parts belong together.
 SCOPE = 200
 # Marks that stand around matches while they are counted; texts' own ones are replaced beforehand.
@@ -46,8 +48,17 @@ def find_spans(text: Column, kind: str) -> Column:
         span = F.struct(found["at"].alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(match & (value >= least), F.array_append(found["spans"], span)).otherwise(found["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(pieces, start, add, lambda found: found["spans"])
+    def from_(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans"))
+
+    def read(pieces: Column) -> Column:
+        # Appending copies a list, so pieces are read in blocks with a short list each.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int")), lambda b: F.slice(pieces, b * BLOCK + 1, F.lit(BLOCK)))
+        done = F.aggregate(blocks, F.array(from_(F.lit(0))), lambda done, block: F.array_append(done, F.aggregate(block, from_(F.element_at(done, -1)["at"]), add)))
+        return F.flatten(F.transform(done, lambda block: block["spans"]))
+
+    # As a bound variable the pieces are computed once, not once a block.
+    spans = F.transform(F.array(pieces), read)[0]
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -74,9 +85,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Rows with the same id and text have the same parts, so one of them is enough for the links.
     parts = found.where(F.size("weak") > 0).dropDuplicates(["id", "digest"])
     key = [F.coalesce(F.col("id").cast("string"), F.lit("")).alias("part_of"), F.col("digest").alias("part_digest")]
-    weak = parts.select(*key, "clear", F.explode("weak").alias("w")).where(~F.exists("clear", lambda c: (c["start"] < F.col("w.end")) & (F.col("w.start") < c["end"])))
-    # A candidate lies in every cell from its start to its end.
-    weak = weak.select("part_of", "part_digest", "w", F.explode(F.sequence(F.floor(F.col("w.start") / SCOPE), F.floor(F.col("w.end") / SCOPE))).alias("cell"))
+    # A span lies in every cell from its start to its end.
+    cells = lambda span: F.explode(F.sequence(F.floor(F.col(f"{span}.start") / SCOPE), F.floor(F.col(f"{span}.end") / SCOPE)))
+    weak = parts.select(*key, F.explode("weak").alias("w")).select("*", cells("w").alias("cell"))
+    clear = parts.select(*key, F.explode("clear").alias("c")).select(*[F.col(c).alias(f"clear_{c}") for c in ("part_of", "part_digest")], "c", cells("c").alias("clear_cell"))
+    meet = (F.col("part_of") == F.col("clear_part_of")) & (F.col("part_digest") == F.col("clear_part_digest")) & (F.col("cell") == F.col("clear_cell"))
+    overlap = (F.col("c.start") < F.col("w.end")) & (F.col("w.start") < F.col("c.end"))
+    covered = weak.join(clear, meet & overlap, "left_semi").select("part_of", "part_digest", "w").distinct()
+    weak = weak.join(covered, ["part_of", "part_digest", "w"], "left_anti")
     others = parts.select(*key, F.explode(F.concat("clear", "weak")).alias("o"))
     # An interval reaches every cell that holds a position within the scope of it.
     reach = F.sequence(F.floor(F.col("o.start") / SCOPE) - 1, F.floor(F.col("o.end") / SCOPE) + 1)
