@@ -1,9 +1,11 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 The two halves of every unit vector are quantised by codebooks of their own, whose
-product is a grid of cells.  A vector is stored in one cell and visits, nearest first,
-the cells in which its near-duplicates can lie; every pair that meets in a cell is
-verified by its exact cosine.  Only vectors with the same label are compared.
+product is a grid of cells.  A vector visits, nearest first, all cells within half the
+distance at which two vectors are still near-duplicates.  The point half-way between two
+near-duplicates is no farther from either, so both visit its cell: there the pair is
+verified by its exact cosine, and no pair is missed.  Only vectors with the same label
+are compared.
 """
 
 from __future__ import annotations
@@ -21,13 +23,12 @@ MIN_COSINE = 0.98
 # Vectors the codebooks are fitted on, at most; those of lowest id hash.  All vectors are indexed.
 FITTED_ROWS = 20000
 # Mean vectors per cell that the grid aims at, and the largest codebook.
-CELL_ROWS = 512
+CELL_ROWS = 2048
 MAX_CODES = 256
-# Cells are visited up to this many standard deviations of a duplicate's random offset towards
-# another cell.  Offsets beyond it, about 1 in 3000, can lose a pair only if both vectors miss.
-REACH = 4.0
-# Vectors of a cell that one task compares with as many others.
-BLOCK = 512
+# Vectors of a cell that one task compares with as many others, and how many at once.
+BLOCK = 4096
+ROWS_AT_ONCE = 512
+PAIRS_AT_ONCE = 4096
 
 
 def _codebook(half: np.ndarray, codes: int, rounds: int = 8) -> np.ndarray:
@@ -77,66 +78,57 @@ def _links(distinct: DataFrame, min_cosine: float) -> DataFrame:
         unit = _unit(rows["vector"])
         books[size] = [_codebook(half, min(codes, len(rows))) for half in (unit[:, : size // 2], unit[:, size // 2 :])]
     shared = distinct.sparkSession.sparkContext.broadcast(books)
-    distance = np.sqrt(2 - 2 * min_cosine)
+    # A little more than the square of half the distance, for rounding.
+    limit = (2 - 2 * min_cosine) / 4 * (1 + 1e-9) + 1e-12
+
+    def centres_of(size: int) -> list[np.ndarray]:
+        # A length that the fitted sample lacks has a single cell.
+        return shared.value.get(size) or [np.zeros((1, size // 2)), np.zeros((1, size - size // 2))]
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, rows in frame.groupby(frame["vector"].map(len)):
                 unit = _unit(rows["vector"])
-                halves = unit[:, : size // 2], unit[:, size // 2 :]
-                # A length that the fitted sample lacks has a single cell.
-                centres = shared.value.get(size) or [np.zeros((1, half.shape[1])) for half in halves]
-                limit = (distance * min(1.0, REACH / np.sqrt(size))) ** 2
+                halves, centres = (unit[:, : size // 2], unit[:, size // 2 :]), centres_of(size)
                 for start in range(0, len(rows), 256):
                     part = rows.iloc[start : start + 256]
                     borders = [_borders(half[start : start + 256], c) for half, c in zip(halves, centres, strict=True)]
                     visits = [visited_cells(a, b, limit) for a, b in zip(*borders, strict=True)]
-                    yield part.assign(size=size, visits=[v.tolist() for v in visits], home=[int(v[0]) for v in visits])
+                    yield part.assign(size=size, visits=[v.tolist() for v in visits])
 
     kind = distinct.schema["vector"].dataType.simpleString()
     label = distinct.schema["label"].dataType.simpleString()
-    placed = distinct.select("node", "label", "copies", "vector").mapInPandas(place, f"node long, label {label}, copies long, vector {kind}, size int, visits array<int>, home int")
+    placed = distinct.select("node", "label", "copies", "vector").mapInPandas(place, f"node long, label {label}, copies long, vector {kind}, size int, visits array<int>")
     placed = stored(placed, "placed-vectors")
     cell = ["label", "size", "cell"]
-    visits = placed.select("*", F.explode("visits").alias("cell")).withColumn("guest", F.col("cell") != F.col("home"))
-    sizes = visits.groupBy(*cell).agg(F.count_if(~F.col("guest")).alias("hosts"), F.count_if("guest").alias("guests")).where("hosts > 0")
-    sizes = sizes.select(*cell, F.ceil(F.col("hosts") / BLOCK).cast("int").alias("host_blocks"), F.ceil(F.col("guests") / BLOCK).cast("int").alias("guest_blocks"))
-    # Hosts meet hosts (blocks 0 and up) and guests (blocks below 0); each pair of blocks is one group.
-    own = F.pmod(F.xxhash64("node"), F.when(F.col("guest"), F.col("guest_blocks")).otherwise(F.col("host_blocks"))).cast("int")
-    hosts = F.sequence(F.lit(0), F.col("host_blocks") - 1)
-    guests = F.when(F.col("guest_blocks") > 0, F.sequence(-F.col("guest_blocks"), F.lit(-1))).otherwise(F.array().cast("array<int>"))
-    pairs = F.when(F.col("guest"), F.transform(hosts, lambda h: F.struct((-1 - F.col("own")).alias("i"), h.alias("j")))).otherwise(
-        F.concat(
-            F.transform(hosts, lambda h: F.struct(F.least(h, "own").alias("i"), F.greatest(h, "own").alias("j"))),
-            F.transform(guests, lambda g: F.struct(g.alias("i"), F.col("own").alias("j"))),
-        )
-    )
-    dealt = visits.join(sizes, cell).withColumn("own", own).select(*cell, "node", "copies", "vector", "visits", "home", "guest", "own", F.explode(pairs).alias("pair"))
+    visits = placed.select("label", "size", "node", "copies", "vector", F.explode("visits").alias("cell"))
+    sizes = visits.groupBy(*cell).agg(F.count("*").alias("visitors")).where("visitors > 1")
+    sizes = sizes.select(*cell, F.ceil(F.col("visitors") / BLOCK).cast("int").alias("blocks"))
+    # Each pair of a cell's blocks is one group.
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(other, "own").alias("i"), F.greatest(other, "own").alias("j")))
+    dealt = visits.join(sizes, cell).withColumn("own", own).select(*cell, "node", "copies", "vector", "own", F.explode(pairs).alias("pair"))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        here = int(frame["cell"].iloc[0])
-        first, second = int(frame["i"].iloc[0]), int(frame["j"].iloc[0])
-        own = np.where(frame["guest"], -1 - frame["own"], frame["own"])
-        a, b = np.flatnonzero(own == first), np.flatnonzero(own == second)
-        unit = _unit(frame["vector"])
-        left, right = np.nonzero(unit[a] @ unit[b].T >= min_cosine)
-        left, right = a[left], b[right]
-        if first == second:
-            once = left < right
-            left, right = left[once], right[once]
-        root = np.arange(len(frame))
-        unite(root, left, right)
-        home = frame["home"].to_numpy()
-        if first < 0 and len(left):
-            # If the host also visits the guest's cell, the pair is counted in the higher of the two cells.
-            wide = int(max(home.max(), here, max(map(max, frame["visits"])))) + 1
-            visits = np.concatenate([row * wide + np.asarray(frame["visits"].iloc[row]) for row in b])
-            both = np.isin(right * wide + home[left], visits)
-            counted = ~both | (here > home[left])
-            left, right = left[counted], right[counted]
-        copies = frame["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(frame)) + np.bincount(right, copies[left], len(frame))
-        node = frame["node"].to_numpy()
+        here, size = int(frame["cell"].iloc[0]), int(frame["size"].iloc[0])
+        own, copies, node, unit = frame["own"].to_numpy(), frame["copies"].to_numpy(), frame["node"].to_numpy(), _unit(frame["vector"])
+        a, b = np.flatnonzero(own == frame["i"].iloc[0]), np.flatnonzero(own == frame["j"].iloc[0])
+        centres = centres_of(size)
+        root, links = np.arange(len(frame)), np.zeros(len(frame))
+        for start in range(0, len(a), ROWS_AT_ONCE):
+            left, right = np.nonzero(unit[a[start : start + ROWS_AT_ONCE]] @ unit[b].T >= min_cosine)
+            left, right = a[start + left], b[right]
+            if frame["i"].iloc[0] == frame["j"].iloc[0]:
+                left, right = left[left < right], right[left < right]
+            for at in range(0, len(left), PAIRS_AT_ONCE):
+                one, other = left[at : at + PAIRS_AT_ONCE], right[at : at + PAIRS_AT_ONCE]
+                # Pairs may meet in several cells; they count in that of the point half-way.
+                middle = (unit[one] + unit[other]) / 2
+                near = [((half[:, None] - c) ** 2).sum(axis=2).argmin(axis=1) for half, c in zip((middle[:, : size // 2], middle[:, size // 2 :]), centres, strict=True)]
+                counted = near[0] * len(centres[1]) + near[1] == here
+                one, other = one[counted], other[counted]
+                unite(root, one, other)
+                links += np.bincount(one, copies[other], len(frame)) + np.bincount(other, copies[one], len(frame))
         found = (links > 0) | (root != np.arange(len(frame)))
         return pd.DataFrame({"node": node[found], "links": links[found].astype(np.int64), "peer": node[root[found]]})
 

@@ -128,3 +128,24 @@ def test_vectors_against_all_pairs(spark, monkeypatch):
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vectors.near_duplicate_vectors(table).collect()}
     assert found == want
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_no_link_is_lost_between_the_cells_of_a_fine_grid(spark, monkeypatch):
+    # Pairs of 64 dimensions just within reach, over so many cells that most lie across borders.
+    monkeypatch.setattr(vectors, "CELL_ROWS", 8)
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(6, 64))
+    base = centres[rng.integers(0, 6, 900)] + rng.normal(scale=0.4, size=(900, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.975, 0.985, (900, 1))
+    rows = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * aside])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    near = rows @ rows.T >= 0.98
+    lowest = groups(zip(*np.nonzero(near), strict=True), range(len(rows)))
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_duplicate_vectors(table).collect()}
+    assert near.sum() > len(rows) + 800
+    assert found == {i: (int(near[i].sum()) - 1, int(lowest[i])) for i in range(len(rows))}
