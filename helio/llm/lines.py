@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helio.llm.shared import WORD_BREAKS, stored
+from helio.llm.shared import WORD_BREAKS, free_name, stored
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -166,13 +166,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     rewritten = F.pandas_udf(rewrite, "text string, dropped long")
     text = F.col(text_col)
+    # Names that the input doesn't use.
+    lost_id, lost_lines = (free_name(docs, name) for name in ("lost_id", "lost_lines"))
+    drops = drops.toDF(lost_id, lost_lines)
     return (
-        docs.join(drops, docs[id_col].eqNullSafe(drops["lost_id"]), "left")
-        .withColumn("lost_lines", rewritten(text, F.col("lost_lines")))
+        docs.join(drops, docs[id_col].eqNullSafe(drops[lost_id]), "left")
+        .withColumn(lost_lines, rewritten(text, F.col(lost_lines)))
         .withColumn("n_lines", F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))), F.lit(0)).cast("long") + 1)
-        .withColumn("n_dropped", F.col("lost_lines.dropped"))
-        .withColumn(text_col, F.col("lost_lines.text"))
-        .drop("lost_id", "lost_lines")
+        .withColumn("n_dropped", F.col(f"{lost_lines}.dropped"))
+        .withColumn(text_col, F.col(f"{lost_lines}.text"))
+        .drop(lost_id, lost_lines)
     )
 
 

@@ -78,24 +78,25 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) ->
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacities: Sequence[int] = CAPACITIES) -> DataFrame:
     """Place every word of every document into a sequence.
 
-    Returns one row per piece: the id, ``copy`` (numbering rows that repeat an id and
-    a text), ``piece`` and ``start_word`` (its place in the document), ``n_words``,
+    Returns one row per piece: the id, ``text_hash`` (``xxhash64`` of the whole text,
+    which tells texts with the same id or none apart), ``copy`` (numbering rows that
+    repeat both), ``piece`` and ``start_word`` (its place in the document), ``n_words``,
     ``sequence``, ``position`` (where it begins in the sequence) and ``capacity``.
     Documents longer than the largest capacity are cut into full pieces and a rest,
     so no word is lost.  Texts without words take no room and give no row.  Reruns
     give the same packing.
     """
-    sizes = docs.select(F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("words")).where("words > 0")
-    counted = stored(sizes.groupBy("id", "words").agg(F.count("*").alias("copies")), "sizes")
+    sizes = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), word_count(F.col(text_col)).alias("words")).where("words > 0")
+    counted = stored(sizes.groupBy("id", "text_hash", "words").agg(F.count("*").alias("copies")), "sizes")
     shards = max(1, -(-(counted.agg(F.sum("copies")).first()[0] or 0) // SHARD_ROWS))
     largest = max(capacities)
     id_type = docs.schema[id_col].dataType.simpleString()
-    dealt = counted.select("id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), "words").withColumn(
-        "shard", F.pmod(F.xxhash64("id", "copy", "words"), F.lit(shards))
+    dealt = counted.select("id", "text_hash", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), "words").withColumn(
+        "shard", F.pmod(F.xxhash64("id", "text_hash", "copy"), F.lit(shards))
     )
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["words", "id", "copy"], ascending=[False, True, True], ignore_index=True)
+        frame = frame.sort_values(["words", "id", "text_hash", "copy"], ascending=[False, True, True, True], ignore_index=True)
         words = frame["words"].to_numpy()
         pieces = -(-words // largest)
         row = np.repeat(np.arange(len(frame)), pieces)
@@ -110,11 +111,11 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
         position = np.empty(len(row), np.int64)
         position[by_sequence] = before - before[first] if len(row) else before
         return pd.DataFrame({
-            "id": frame["id"].to_numpy()[row], "copy": frame["copy"].to_numpy()[row], "piece": piece, "start_word": piece * largest, "n_words": length,
+            "id": frame["id"].to_numpy()[row], "text_hash": frame["text_hash"].to_numpy()[row], "copy": frame["copy"].to_numpy()[row], "piece": piece, "start_word": piece * largest, "n_words": length,
             "sequence": frame["shard"].to_numpy()[row] * (1 << 32) + into, "position": position, "capacity": capacity[into],
         })
 
-    columns = f"id {id_type}, copy long, piece long, start_word long, n_words long, sequence long, position long, capacity long"
+    columns = f"id {id_type}, text_hash long, copy long, piece long, start_word long, n_words long, sequence long, position long, capacity long"
     return dealt.groupBy("shard").applyInPandas(place, columns).withColumnRenamed("id", id_col)
 
 

@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import corpus_pipeline
-from helio.llm import mixing, packing
+from helio.llm import lines, mixing, packing
 from tests.llm.rows import no_documents, odd_documents
 
 
@@ -103,3 +103,22 @@ def test_pipeline_stages_keep_the_columns(spark):
     empty = no_documents(spark)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_every_piece_leads_back_to_its_text(spark):
+    # Texts with the same id, or none, and as many words.
+    rows = [(1, "a b c"), (1, "d e f"), (None, "g h i"), (None, "j k l"), (1, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hashes = {r["h"]: r["text"] for r in docs.selectExpr("text", "xxhash64(text) AS h").collect()}
+    pieces = [(p["doc_id"], hashes[p["text_hash"]], p["copy"]) for p in packing.pack(docs).collect()]
+    assert sorted(map(repr, pieces)) == sorted(map(repr, [(1, "a b c", 1), (1, "a b c", 2), (1, "d e f", 1), (None, "g h i", 1), (None, "j k l", 1)]))
+
+
+def test_cutting_lines_leaves_columns_of_any_name_alone(spark):
+    line = "This line stands in all of these documents"
+    docs = spark.createDataFrame([(i, f"{i}\n{line}", i, "x", i, "y") for i in range(4)], "doc_id long, text string, n_chars int, lost_lines string, n_lines long, lost_id string")
+    kept = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == [(i, f"{i}", 1, "x", i, "y") for i in range(3)] + [(3, f"3\n{line}", 2 + len(line), "x", 3, "y")]
+    found = lines.drop_repeated_lines(docs).collect()
+    assert [(r["lost_lines"], r["lost_id"], r["n_lines"]) for r in found] == [("x", "y", 2)] * 4
