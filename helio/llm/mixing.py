@@ -5,6 +5,9 @@ by the hash of their id: sizes are summed per source and hash bucket, the bucket
 in which the running sum crosses the source's budget is split again by the next
 hash bits, and after the last level a plain comparison with the threshold decides
 every document.  Nothing is sorted or ranked document by document.
+
+A long document at the threshold can leave much of a small source's budget unused.
+A few documents beyond it, at most one for each of some sizes, fill that rest.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ MAX_REPEATS = 3
 # Hash bits decided by each histogram, and the number of histograms.
 BUCKET_BITS = 10
 LEVELS = 4
+# Sizes told apart, for each doubling, among the documents that may fill the rest of a budget.
+SIZES_PER_DOUBLING = 4
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -59,6 +64,44 @@ def _bucket(level: int) -> Column:
     return F.shiftrightunsigned("draw", 64 - BUCKET_BITS * (level + 1)).bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))
 
 
+def _head() -> Column:
+    """The hash bits that all histograms together decide."""
+    return F.shiftrightunsigned("draw", 64 - BUCKET_BITS * LEVELS)
+
+
+def _fillers(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Documents from each source's border on that bring it closest to its budget: ``name`` and their ``draws``.
+
+    One document of each size class is looked at, a few hundred for a source at most.
+    The longest that fits the rest of the budget is taken first; a last one may pass
+    the budget if that ends nearer to it.
+    """
+    size_class = F.floor(F.log2("size") * SIZES_PER_DOUBLING)
+    first = (
+        rows.join(budgets, "name")
+        .where((_head() >= F.col("prefix")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("budget")))
+        .groupBy("name", size_class)
+        .agg(F.min("draw").alias("draw"))
+        .select("name", "draw")
+        .distinct()
+    )
+    # Rows with the same id are taken together, so their sizes add up.
+    sized = rows.join(first, ["name", "draw"]).groupBy("name", "draw").agg(F.sum("size").cast("double").alias("size"))
+    spares = sized.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False).alias("spares")).join(budgets, "name")
+    start = F.struct(F.col("budget").alias("left"), F.array().cast("array<bigint>").alias("draws"))
+    fitted = F.aggregate(
+        "spares",
+        start,
+        lambda done, spare: F.when(
+            spare["size"] <= done["left"], F.struct((done["left"] - spare["size"]).alias("left"), F.array_append(done["draws"], spare["draw"]).alias("draws"))
+        ).otherwise(done),
+    )
+    filled = spares.select("name", "spares", fitted.alias("fitted")).select("name", "spares", "fitted.*")
+    others = F.filter("spares", lambda spare: ~F.array_contains("draws", spare["draw"]) & (spare["size"] < 2 * F.col("left")))
+    nearest = F.array_min(F.transform(others, lambda spare: F.struct(F.abs(spare["size"] - F.col("left")).alias("off"), spare["draw"].alias("draw"))))
+    return filled.select("name", F.when(nearest.isNull(), F.col("draws")).otherwise(F.array_append("draws", nearest["draw"])).alias("draws"))
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often to take each document so that every source meets its target number of words.
 
@@ -111,16 +154,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
                 "name",
                 (F.col("budget") - F.coalesce(F.col("border.upto") - F.col("border.words"), F.lit(0))).alias("budget"),
                 (F.shiftleft("prefix", BUCKET_BITS) + F.coalesce("border.bucket", last)).alias("prefix"),
-                F.coalesce("border.words", F.lit(0)).alias("border_words"),
             ),
             "budgets",
         )
-    # The last border bucket is taken if that brings the source closer to its target.
-    limits = budgets.select("name", (F.col("prefix") + (F.col("border_words") <= 2 * F.col("budget")).cast("long")).alias("below"))
-    plan = targets.join(limits, "name", "left").select(
-        F.struct("source").alias("name"), "source_size", "target", "whole", F.coalesce("below", F.lit(0)).alias("below")
-    )
-    chosen = F.shiftrightunsigned("draw", 64 - BUCKET_BITS * LEVELS) < F.col("below")
+    limits = budgets.join(stored(_fillers(rows, budgets), "fillers"), "name", "left")
+    plan = targets.join(limits.select("name", "prefix", "draws"), "name", "left").select(F.struct("source").alias("name"), "source_size", "target", "whole", "prefix", "draws")
+    chosen = (_head() < F.col("prefix")) | F.coalesce(F.array_contains("draws", F.col("draw")), F.lit(False))
     repeats = F.least(F.col("whole") + chosen.cast("int"), F.lit(max_repeats))
     return (
         sizes.withColumn("name", F.struct("source"))

@@ -42,6 +42,21 @@ def test_targets_and_taken_words(spark):
     assert sorted(found) == sorted(mixing.mix(docs.repartition(7)).collect())
 
 
+def test_small_sources_with_long_documents_meet_their_targets(spark):
+    rng = random.Random(12)
+    # One document in four is as long as a small source's whole target.
+    rows = [(i, "w " * (rng.randint(600, 1500) if i % 4 == 0 else rng.randint(1, 60)), f"s{i % 12:02}") for i in range(960)]
+    # Rows that share an id are taken together.
+    rows += [(5000 + i // 3, "w " * 40, "s03") for i in range(30)]
+    docs = spark.createDataFrame([(i, t * (20 if s == "s00" else 1), s) for i, t, s in rows], "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.mix(docs).join(docs.select("doc_id", "source").distinct(), "doc_id").collect():
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= 5 for s in target if s != "s00")
+    assert abs(taken["s00"] - target["s00"]) <= 0.01 * target["s00"]
+
+
 def test_packing_places_every_word_once(spark):
     docs = odd_documents(spark)
     sizes = Counter()
