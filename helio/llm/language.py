@@ -10,6 +10,7 @@ than that language's own texts is rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,9 @@ from helio.llm.shared import bucket_of, stored, text_slices
 ORDER = 4
 SYMBOL_BITS = 16
 DISCOUNT = 0.75
-# N-grams rarer than this share of a language's text are left out, so a model holds at most 1 / MIN_SHARE of them.
-MIN_SHARE = 1e-6
+# N-grams seen less often than this times the square root of a language's text are left out, so what a model holds
+# grows with its text, but more slowly.
+RARE = 1e-3
 # A text is rejected when its bits per character exceed the language's median by so many standard deviations
 # and by a share of that median.
 DEVIATIONS = 8.0
@@ -86,20 +88,33 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 Order = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def smoothed_orders(keys: np.ndarray, counts: np.ndarray) -> list[Order]:
-    """Interpolated Kneser-Ney model of one language in sorted arrays, from the longest order down."""
-    orders = []
+def smoothed_grams(counts: DataFrame) -> DataFrame:
+    """Kneser-Ney shares from the columns ``lang``, ``gram`` and ``n`` of the longest order.
+
+    Returns ``lang``, ``length``, ``gram`` and ``own``, the gram's discounted share of all
+    that follows its context.  All grams count for the shares and for the shorter
+    orders; only then are rare ones left out.
+    """
+    kept = []
+    for length in range(ORDER, 0, -1):
+        context = F.shiftrightunsigned("gram", SYMBOL_BITS).alias("context")
+        totals = counts.groupBy("lang").agg(F.sum("n").alias("all"))
+        followed = counts.groupBy("lang", context).agg(F.sum("n").alias("total"))
+        common = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= RARE * F.sqrt("all")).withColumn("context", context)
+        kept.append(common.join(followed, ["lang", "context"]).select("lang", F.lit(length).alias("length"), "gram", ((F.col("n") - DISCOUNT) / F.col("total")).alias("own")))
+        if length > 1:
+            # A shorter gram counts once for every symbol seen before it.
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << SYMBOL_BITS * (length - 1)) - 1)).alias("gram")
+            counts = stored(counts.groupBy("lang", shorter).agg(F.count("*").alias("n")), "shorter-grams")
+    return reduce(DataFrame.unionByName, kept)
+
+
+def model_order(keys: np.ndarray, own: np.ndarray) -> Order:
+    """One order in sorted arrays; what a context's grams leave of its probability goes to the shorter order."""
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(float)
-    for left in range(ORDER - 1, -1, -1):
-        contexts, first = np.unique(keys >> np.uint64(SYMBOL_BITS), return_index=True)
-        totals = np.add.reduceat(counts, first)
-        kinds = np.diff(np.append(first, len(keys)))
-        orders.append((keys, np.maximum(counts - DISCOUNT, 0) / np.repeat(totals, kinds), contexts, DISCOUNT * kinds / totals))
-        # A shorter gram counts once for every symbol seen before it.
-        keys, counts = np.unique(keys & np.uint64((1 << SYMBOL_BITS * left) - 1), return_counts=True)
-        counts = counts.astype(float)
-    return orders
+    keys, own = keys[order], own[order]
+    contexts, first = np.unique(keys >> np.uint64(SYMBOL_BITS), return_index=True)
+    return keys, own, contexts, 1 - np.add.reduceat(own, first)
 
 
 def probability(orders: list[Order], alphabet: int, keys: np.ndarray) -> np.ndarray:
@@ -117,7 +132,7 @@ def probability(orders: list[Order], alphabet: int, keys: np.ndarray) -> np.ndar
 def train(docs: DataFrame, text_col: str, lang_col: str) -> tuple[list[str], np.ndarray, np.ndarray, list[list[Order]], int]:
     """Learn one model per language from all rows with a language.
 
-    Counting runs where the rows are; only the n-grams above ``MIN_SHARE`` reach the driver.
+    Counting runs where the rows are; only the n-grams that are common enough (``RARE``) reach the driver.
     Returns the languages, the sorted keys known to any of them, their bits per
     language, the models and the size of the alphabet.
     """
@@ -143,15 +158,15 @@ def train(docs: DataFrame, text_col: str, lang_col: str) -> tuple[list[str], np.
 
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
     counts = stored(known.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "letter-grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * MIN_SHARE).select("lang", "gram", "n").toPandas()
+    found = smoothed_grams(counts).toPandas()
+    found["gram"] = found["gram"].to_numpy().astype(np.uint64)
     languages = sorted(found["lang"].unique())
-    keys = np.unique(found["gram"].to_numpy().astype(np.uint64))
-    alphabet = len(np.unique(keys & np.uint64((1 << SYMBOL_BITS) - 1))) + 1
-    models = []
-    for lang in languages:
-        own = found[found["lang"] == lang]
-        models.append(smoothed_orders(own["gram"].to_numpy().astype(np.uint64), own["n"].to_numpy()))
+    keys = np.unique(found.loc[found["length"] == ORDER, "gram"].to_numpy())
+    alphabet = found.loc[found["length"] == 1, "gram"].nunique() + 1
+    parts = {name: model_order(part["gram"].to_numpy(), part["own"].to_numpy()) for name, part in found.groupby(["lang", "length"])}
+    # Stands in for an order without a common gram: no text has a gram of borders alone.
+    nothing = model_order(np.zeros(1, np.uint64), np.zeros(1))
+    models = [[parts.get((lang, length), nothing) for length in range(ORDER, 0, -1)] for lang in languages]
     bits = np.stack([-np.log2(probability(m, alphabet, keys)) for m in models], axis=1).astype(np.float32) if models else np.zeros((0, 0), np.float32)
     return languages, keys, bits, models, alphabet
 
