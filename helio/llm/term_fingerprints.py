@@ -84,33 +84,49 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, F.lit(1.0)).otherwise(F.greatest(*shares))
 
 
+def _with_runs(plain: DataFrame) -> DataFrame:
+    """Add ``run``: cuts rows, by descending ``id`` and then ``digest``, into pieces of about ``RUN_ROWS``.
+
+    Ids are cut evenly over their range, crowded parts of it once more over their own
+    range, and the rows of one id, or without any, by their digest.
+    """
+    crowded = F.col("n") > 2 * RUN_ROWS
+    low, high, rows = F.min("id").cast("double").alias("low"), F.max("id").cast("double").alias("high"), F.count("*").alias("n")
+    width = F.greatest(F.lit(1.0), (F.col("high") - F.col("low") + 1) * RUN_ROWS / F.col("n"))
+    whole = plain.agg(low, high, rows).withColumn("width", width).first()
+    top, step = whole["high"] or 0.0, whole["width"] or 1.0
+    placed = plain.withColumn("far", F.coalesce(F.floor((F.lit(top) - F.col("id")) / F.lit(step)), F.lit(1 << 62)).cast("long"))
+    parts = stored(placed.groupBy("far").agg(low, high, rows).where(crowded).select("far", "high", width.alias("width")), "crowded-ids")
+    near = F.coalesce(F.floor((F.col("high") - F.col("id")) / F.col("width")), F.lit(0)).cast("long")
+    placed = placed.join(parts, "far", "left").withColumn("near", near).drop("high", "width")
+    shift = (64 - F.ceil(F.log2(F.col("n") / RUN_ROWS))).cast("int").alias("shift")
+    same = stored(placed.groupBy("far", "near").agg(low, high, rows).where(crowded & F.equal_null("low", "high")).select("far", "near", shift), "repeated-ids")
+    piece = F.coalesce(F.call_function("shiftright", F.col("digest"), F.col("shift")), F.lit(0)).alias("piece")
+    return placed.join(same, ["far", "near"], "left").select(*plain.columns, F.struct("far", "near", piece).alias("run"))
+
+
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document beside the next one by descending id; after the last comes the first.
 
     Returns ``id``, ``text``, ``next_text`` and the places ``run``, ``row``, ``next_run``
-    and ``next_row``.  Ids are cut into runs of about ``RUN_ROWS`` documents that are
-    ordered independently; the first document of each run also ends the run before it.
-    Rows without an id come last.  Ids should be spread about evenly over their range.
+    and ``next_row``.  Documents are cut into runs of about ``RUN_ROWS`` that are ordered
+    independently; the first document of each run also ends the run before it.  Rows
+    without an id come last; rows with the same id are in order of their texts' hashes.
     """
-    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    span = plain.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).first()
-    high = span["high"] or 0
-    width = max(1, (high - (span["low"] or 0) + 1) * RUN_ROWS // max(1, span["n"]))
-    run = F.coalesce(F.floor((F.lit(high) - F.col("id")) / F.lit(width)), F.lit(1 << 62)).cast("long")
-    order = [F.col("id").desc_nulls_last(), F.xxhash64("text")]
+    plain = _with_runs(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("digest")))
+    order = [F.col("id").desc_nulls_last(), F.col("digest")]
     # One row per run: its first document, and the run that document closes.
-    firsts = plain.select(run.alias("opens"), "id", F.xxhash64("text").alias("digest")).groupBy("opens").agg(F.min(F.struct((-F.col("id")).alias("rank"), "digest")).alias("first"))
+    firsts = plain.groupBy(F.col("run").alias("opens")).agg(F.min(F.struct(F.bitwise_not("id").alias("rank"), "digest")).alias("first"))
     by_run = Window.orderBy("opens")
     closes = F.coalesce(F.lag("opens").over(by_run), F.max("opens").over(Window.partitionBy()))
-    firsts = stored(firsts.select("opens", "first.digest", closes.alias("closes")), "runs")
-    placed = plain.withColumn("run", run).withColumn("last", F.lit(0)).withColumn("next_run", F.lit(None).cast("long"))
+    firsts = stored(firsts.select("opens", F.col("first.digest").alias("first_digest"), closes.alias("closes")), "runs")
+    placed = plain.withColumn("last", F.lit(0)).withColumn("next_run", F.lit(None).cast(plain.schema["run"].dataType))
     opening = Window.partitionBy("run").orderBy(*order)
     heads = (
-        plain.withColumn("run", run)
-        .join(F.broadcast(firsts), (F.col("run") == F.col("opens")) & (F.xxhash64("text") == F.col("digest")))
+        plain.join(F.broadcast(firsts), (F.col("run") == F.col("opens")) & (F.col("digest") == F.col("first_digest")))
         .withColumn("row", F.row_number().over(opening))
         .where("row = 1")
-        .select("id", "text", F.col("closes").alias("run"), F.lit(1).alias("last"), F.col("opens").alias("next_run"))
+        .select("id", "text", "digest", F.col("closes").alias("run"), F.lit(1).alias("last"), F.col("opens").alias("next_run"))
     )
     within = Window.partitionBy("run").orderBy("last", *order)
     return (

@@ -137,3 +137,14 @@ def test_cutting_lines_leaves_columns_of_any_name_alone(spark):
     assert sorted(tuple(r) for r in kept.collect()) == [(i, f"{i}", 1, "x", i, "y") for i in range(3)] + [(3, f"3\n{line}", 2 + len(line), "x", 3, "y")]
     found = lines.drop_repeated_lines(docs).collect()
     assert [(r["lost_lines"], r["lost_id"], r["n_lines"]) for r in found] == [("x", "y", 2)] * 4
+
+
+def test_texts_without_an_id_share_lines_like_other_documents(spark):
+    line = "This line stands in all of these documents"
+    rows = [(i, f"text {n}\n{line}", 0) for n, i in enumerate([None, None, None, 4])]
+    own = "A line that only texts without an id share"
+    rows += [(None, f"more {n}\n{own}", 0) for n in range(3)]
+    kept = corpus_pipeline.cut_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars int"), "").collect()
+    texts = sorted(r["text"] for r in kept)
+    assert [t for t in texts if line in t] == [f"text 3\n{line}"]
+    assert sum(own in t for t in texts) == 1 and len(texts) == 7
