@@ -38,10 +38,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that several documents share from all but one of them."""
+    # Each text without an id is a document of its own, named by its hash and smaller than those with an id.
+    owner = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))).alias("owner")
     # The other columns travel together, so none is taken for one of the counts that the cut adds.
-    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]).alias("others")
-    cut = drop_repeated_lines(docs.select("doc_id", "text", others))
-    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("others")
+    cut = drop_repeated_lines(docs.select(owner, "text", others), id_col="owner")
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
     return cut.select(*[own.get(c, F.col(f"others.`{c}`")) for c in docs.columns])
 
 
