@@ -67,7 +67,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns one row per input row: the id, ``clear``, the spans that need no support,
     and ``linked``, the weak candidates that a complementary part within ``SCOPE``
-    characters confirms.  Spans hold ``start``, ``end`` (code points, end exclusive) and
+    characters confirms.  Weak candidates that overlap a clear span are not reported but
+    still confirm others.  Spans hold ``start``, ``end`` (code points, end exclusive) and
     ``kind`` and are in order.  Null and empty texts have none.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
