@@ -95,7 +95,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.where(chosen).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     # Choose ids first, so that only the chosen texts travel.
     picked = marked.join(texts.select("id"), marked["marked_id"] == F.col("id"), "left_semi").dropDuplicates(["marked_id"]).orderBy(F.xxhash64("marked_id")).limit(LABELLED_ROWS)
-    sample = texts.join(F.broadcast(picked), F.col("id") == F.col("marked_id")).select("id", F.substring("text", 1, 1 << 30).alias("text"), "mark").dropDuplicates(["id"]).toPandas()
+    sample = texts.join(F.broadcast(picked), F.col("id") == F.col("marked_id")).select("id", "text", "mark").dropDuplicates(["id"]).toPandas()
     sample = sample.sort_values("id", ignore_index=True)
     marks = sample["mark"].to_numpy(np.float64)
     usual = float(marks.mean()) if len(marks) else 0.5
