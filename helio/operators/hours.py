@@ -47,6 +47,22 @@ def sun_heights(sun: DataFrame) -> DataFrame:
     return lit.groupBy("region", "n").agg(F.max(height).alias("height"))
 
 
+def _day_number(n: Column) -> Column:
+    return F.floor(n / 24)
+
+
+def _heights_by_day(sun: DataFrame) -> DataFrame:
+    """Per region and day, the lit hours that a shift can bring into it (region, day, lit_hours).
+
+    A lit hour shifted by up to a day falls into two days at most, so a region-day is one
+    row with a short list, rather than a row for every hour and shift.
+    """
+    first, last = HOUR_OFFSETS
+    reached = F.explode(F.sequence(_day_number(F.col("n") + first), _day_number(F.col("n") + last)))
+    near = sun_heights(sun).select("region", reached.alias("day"), F.struct(F.col("n").alias("lit_n"), "height").alias("lit"))
+    return near.groupBy("region", "day").agg(F.collect_list("lit").alias("lit_hours"))
+
+
 def generation_clock_offset(current: DataFrame, sun: DataFrame) -> DataFrame:
     """By how many hours each region's generation runs behind its sun, month by month.
 
@@ -56,16 +72,21 @@ def generation_clock_offset(current: DataFrame, sun: DataFrame) -> DataFrame:
     the shift nearest 0 counts, then the negative one.  Both are NULL where values or
     heights don't vary.
 
-    Only lit hours are shifted and joined; the dark ones enter the sums as zeros.
+    Only lit hours are compared; the dark ones enter the sums as zeros.
     """
-    values = current.select("region", _hour_number(clock_seconds("period")).alias("n"), month_of(date_of("period")).alias("month"), F.col("value_mwh").alias("v"))
-    first, last = HOUR_OFFSETS
-    shifted = sun_heights(sun).select("region", "height", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("k"), "n").withColumn("n", F.col("n") + F.col("k"))
+    n = _hour_number(clock_seconds("period"))
+    values = current.select("region", n.alias("n"), _day_number(n).alias("day"), month_of(date_of("period")).alias("month"), F.col("value_mwh").alias("v"))
     v, h = F.col("v"), F.col("height")
     months = values.groupBy("region", "month").agg(
         F.count("*").alias("hours"), F.sum(v).alias("sv"), F.sum(v * v).alias("svv"), (F.min(v) < F.max(v)).alias("varies")
     )
-    meetings = values.join(shifted, ["region", "n"]).groupBy("region", "month", "k").agg(
+    first, last = HOUR_OFFSETS
+    days = values.groupBy("region", "month", "day").agg(F.collect_list(F.struct("n", "v")).alias("generated"))
+    # Whole months come together while their days are still single rows, so the pairs of hours are summed where they are made.
+    months_together = days.join(_heights_by_day(sun), ["region", "day"]).repartition("region", "month")
+    pairs = months_together.select("region", "month", "lit_hours", F.inline("generated")).select("region", "month", "n", "v", F.inline("lit_hours"))
+    shifts = pairs.withColumn("k", F.col("n") - F.col("lit_n")).filter(F.col("k").between(first, last))
+    meetings = shifts.groupBy("region", "month", "k").agg(
         F.count("*").alias("lit"), F.sum(h).alias("sh"), F.sum(h * h).alias("shh"), F.sum(v * h).alias("svh"), (F.min(h) < F.max(h)).alias("heights_vary")
     )
     covariance = F.col("hours") * F.col("svh") - F.col("sv") * F.col("sh")

@@ -86,6 +86,21 @@ def test_median_slope_lies_within_its_rank_error():
         assert robust.median_slope(x[::-1], y[::-1]) == slope
 
 
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+def _names_down_to_aggregate(plan) -> list[str]:
+    """Names of the steps between a join and the aggregate that feeds it."""
+    names = []
+    while plan.children().size() == 1 and plan.nodeName() != "Aggregate":
+        names.append(plan.nodeName())
+        plan = plan.children().apply(0)
+    return names
+
+
 def test_feed_three_hours_late_reads_three(spark):
     days = [dt.date(2026, 1, 30) + dt.timedelta(days=i) for i in range(20)]
     noon = dt.timedelta(hours=20)
@@ -105,6 +120,20 @@ def test_feed_three_hours_late_reads_three(spark):
     assert found["C", 2]["hours"] > 0 and found["C", 2]["offset_hours"] is None and found["C", 2]["correlation"] is None
 
 
+def test_clock_offsets_join_days_not_every_shifted_hour(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    at = lambda day, hour: dt.datetime(day.year, day.month, day.day, hour)
+    sun = spark.createDataFrame([("A", d, at(d, 6), at(d, 18), 43200) for d in days], "region string, date date, sunrise timestamp_ntz, sunset timestamp_ntz, day_length_seconds int")
+    current = spark.createDataFrame([("A", at(d, h), float(h)) for d in days for h in range(24)], CURRENT)
+    found = hours.generation_clock_offset(current, sun)
+    assert [r["hours"] for r in found.collect()] == [720]
+    # A broadcast side is held whole in memory, and no plan knows how many rows an explode makes.
+    plan = found._jdf.queryExecution().optimizedPlan()
+    joins = [node for node in _nodes(plan) if node.nodeName() == "Join"]
+    sides = [join.children().apply(i) for join in joins for i in range(2)]
+    assert joins and not [side for side in sides if "Generate" in _names_down_to_aggregate(side)]
+
+
 @pytest.mark.parametrize("window", [{}, {"start": "2026-02-01"}])
 def test_output_quantiles_stay_within_their_error(spark, sf001, window):
     values = defaultdict(list)
