@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from helio import jobs
 from helio.operators import cleaning
+from helio.plans.warehouse import states_by_month
 from helio.sources.raw import RawFeeds
+from tests.fixtures import edge_feeds
 
 
 def _plan(df) -> str:
@@ -123,3 +125,9 @@ def test_one_region_reports_keep_only_its_stations_before_aggregating(spark, sf0
     assert aggregate < stations
     every = reports.overview(jobs.model(spark, sf001).daily, jobs.DEFAULT_REGION)
     assert jobs.overview_region(spark, sf001).collect() == every.collect()
+
+
+def test_station_reports_are_dealt_once_and_summed_after(spark):
+    reports = cleaning.clean_weather(edge_feeds(spark).weather_reports)
+    above, *below = _plan(states_by_month(reports)).split("Exchange hashpartitioning")
+    assert "Aggregate" in above and len(below) == 1 and "Aggregate" not in below[0]
