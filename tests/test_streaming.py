@@ -139,3 +139,21 @@ def test_months_in_many_pieces_are_joined_up_without_change(spark, sf001, tmp_pa
         maintain.apply_reports(spark, store, reports.filter(F.pmod(F.hash("DATE"), F.lit(4)) == batch), batch)
     got = _bag(maintain.read_summary(spark, store, "weather_hourly"))
     assert got == _bag(WarehouseModel.from_raw(RawFeeds.load(spark, sf001)).weather_hourly)
+
+
+def test_a_daily_summary_batch_is_not_held_in_memory(spark, tmp_path, monkeypatch):
+    feeds = edge_feeds(spark)
+    root = str(tmp_path)
+    inputs = {"pages": feeds.generation_pages, "reports": feeds.weather_reports, "replies": feeds.sun_replies}
+    for name, df in inputs.items():
+        df.coalesce(1).write.parquet(f"{root}/landing/{name}")
+    kept, apply_once = [], maintain._apply_once
+
+    def watched(*args):
+        apply_once(*args)
+        kept.extend((info.memSize(), info.diskSize()) for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    monkeypatch.setattr(maintain, "_apply_once", watched)
+    streams = [stream_feeds.read_landing(spark, f"{root}/landing/{n}", df.schema) for n, df in inputs.items()]
+    _run(maintain.start_daily_summary(*streams, feeds.grid_regions, feeds.weather_stations, f"{root}/store", f"{root}/ckpt"))
+    assert kept and all(memory == 0 for memory, _ in kept) and any(disk > 0 for _, disk in kept)
